@@ -23,8 +23,8 @@ def _facts(df: DataFrame, key: str, columns: list[str], side: int) -> DataFrame:
     whole = F.struct(F.lit(ROW_FACT).alias("column_name"),
                      F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
                      .alias("value"), F.lit(False).alias("is_null"))
-    return (df.where(F.col(key).isNotNull())
-            .select(F.col(key).alias("key"), F.explode(F.array(*pairs, whole)).alias("f"))
+    tuples = df.where(F.col(key).isNotNull()).select(key, *columns).distinct()
+    return (tuples.select(F.col(key).alias("key"), F.explode(F.array(*pairs, whole)).alias("f"))
             .select("key", "f.column_name", "f.value", "f.is_null", F.lit(side).alias("side"))
             .distinct())
 

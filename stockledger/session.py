@@ -45,7 +45,6 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/{WORK_SUBDIR}"
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

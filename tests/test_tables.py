@@ -97,3 +97,25 @@ def test_export_replaces_only_written_months(spark, small_dir):
     counts = Counter(r.txn_month for r in again.select("txn_month").collect())
     assert counts[month] == 1
     assert sum(counts.values()) == txn.count() - month_rows + 1
+
+
+def test_table_health_missing_and_bounds(spark, small_dir):
+    from stockledger.operators.quality import table_health
+    from stockledger.sources.feeds import table_path
+
+    exp = [("stock_txn", 1, None), ("stock_header", 1, 5), ("nowhere", 0, None)]
+    paths = {"stock_txn": table_path(small_dir, "stock_txn"),
+             "stock_header": table_path(small_dir, "stock_header"),
+             "nowhere": table_path(small_dir, "no_such_table")}
+    got = {r.table_name: tuple(r)[1:] for r in table_health(spark, exp, paths).collect()}
+    assert got["nowhere"] == (False, False, None, False)
+    assert got["stock_txn"][:2] == (True, True) and got["stock_txn"][3] is True
+    assert got["stock_header"][3] is False
+
+
+def test_quality_report_on_empty_table_gives_zeros(spark):
+    from stockledger.operators.quality import quality_report
+
+    empty = spark.createDataFrame([], "upc string, quantity int, unit_price decimal(10,2)")
+    got = {r.check_name: r.issue_count for r in quality_report(empty).collect()}
+    assert got == {"Missing UPC": 0, "Negative Quantity": 0, "Zero Price": 0}

@@ -112,6 +112,12 @@ def orphan_transactions(feed: DataFrame, headers: list[DataFrame],
     return flagged.where(F.col("missing_header") | F.col("missing_calendar"))
 
 
+def orphan_rows(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+    """Child rows whose key is NULL or matches no parent row (what an inner join drops)."""
+    keys = parent.select(on).where(F.col(on).isNotNull()).distinct()
+    return child.join(keys, on, "left_anti")
+
+
 def empty_headers(header: DataFrame, txn: DataFrame) -> DataFrame:
     """Header ids that no transaction names, with their header row counts."""
     used = txn.select("inventory_id").where(F.col("inventory_id").isNotNull()).distinct()

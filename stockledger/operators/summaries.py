@@ -22,6 +22,11 @@ PERIOD_KEYS = ["fiscal_year", "fiscal_quarter", "fiscal_month"]
 VALUE_TOTAL = "decimal(22,2)"
 
 
+def order_by_period(df: DataFrame) -> DataFrame:
+    """Ascending by fiscal year, quarter and month."""
+    return df.orderBy(*PERIOD_KEYS)
+
+
 def fiscal_summary(header: DataFrame, txn: DataFrame) -> DataFrame:
     """Per header fiscal month: headers, matched transactions, value and mean price.
 
@@ -35,7 +40,7 @@ def fiscal_summary(header: DataFrame, txn: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("all_rows"), F.lit(0)).cast("bigint").alias("transaction_count"),
                  F.sum("value_sum").cast(VALUE_TOTAL).alias("total_inventory_value"),
                  decimal_mean(F.sum("price_sum"), F.sum("price_rows")).alias("avg_unit_price"))
-            .orderBy(*PERIOD_KEYS))
+            .transform(order_by_period))
 
 
 def fiscal_rollup(header: DataFrame, txn: DataFrame) -> DataFrame:

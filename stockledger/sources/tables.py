@@ -22,6 +22,12 @@ def qualified(namespace: str, name: str, catalog: str | None = None) -> str:
     return ".".join(f"`{p}`" for p in parts)
 
 
+def scan_table(spark: SparkSession, namespace: str, name: str,
+               catalog: str | None = None) -> DataFrame:
+    """Read a catalog table whose catalog and schema are run parameters."""
+    return spark.table(qualified(namespace, name, catalog))
+
+
 def ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                      + ("" if f.nullable else " NOT NULL") for f in schema.fields)

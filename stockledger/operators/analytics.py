@@ -134,11 +134,12 @@ def approx_top_skus(feed: DataFrame, support: float = 0.01) -> DataFrame:
     """SKUs in at least ``support`` of the non-NULL-SKU rows, with their counts.
 
     Counts come from a partial-then-final aggregation per SKU (exact, so well
-    inside any error bound); the row total is a scalar subquery.
+    inside any error bound); the row total is a scalar subquery over those
+    counts, which reuses their shuffle instead of scanning the feed again.
     """
-    rows = feed.where(F.col("sku").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("sku").agg(F.count(F.lit(1)).alias("est_rows"))
+    counts = (feed.where(F.col("sku").isNotNull())
+              .groupBy("sku").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= total * F.lit(support))
 
 
@@ -264,6 +265,7 @@ def demand_forecast(header_first: DataFrame, txn_first: DataFrame,
                .groupBy("location_id", "sku",
                         F.trunc(utc_date("transaction_date"), "month").alias("month"))
                .agg(F.sum("quantity").cast("bigint").alias("quantity")))
+    monthly = cut_lineage(monthly)
     last = monthly.agg(F.max("month")).scalar()
     spans = (monthly.groupBy("location_id", "sku").agg(F.min("month").alias("first_month"))
              .select("location_id", "sku",

@@ -44,10 +44,25 @@ def _append_epoch(df: DataFrame, path: str, epoch: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
-def _existing_ids(spark: SparkSession, table: str, key: str) -> DataFrame | None:
-    if spark.catalog.tableExists(table.replace("`", "")):
-        return spark.table(table).select(key).distinct()
-    return None
+# A micro-batch with at most this many keys ships them to every task that
+# scans the output's keys, so the output is probed in place without a shuffle.
+BROADCAST_KEYS_MAX = 2_000_000
+
+
+def _unseen(spark: SparkSession, rows: DataFrame, table: str, key: str) -> DataFrame:
+    """Rows of a micro-batch whose key the output table does not hold yet.
+
+    The batch's keys are counted first; when few enough, they are broadcast
+    into a semi-join over the output's key column (a scan of one column, no
+    shuffle of the output), else a shuffled anti-join is used.
+    """
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        return rows
+    keys = rows.select(key)
+    if keys.count() <= BROADCAST_KEYS_MAX:
+        seen = spark.table(table).select(key).join(F.broadcast(keys), key, "left_semi")
+        return rows.join(seen.distinct(), key, "left_anti")
+    return rows.join(spark.table(table).select(key).distinct(), key, "left_anti")
 
 
 def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
@@ -57,7 +72,7 @@ def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
 
     Per micro-batch: invalid rows go to quarantine (one folder per epoch);
     valid rows are reduced to the earliest (received_at, batch_id, row) per
-    id; ids already in the table are dropped by an anti-join; the rest are
+    id; ids already in the table are dropped (``_unseen``); the rest are
     conformed and appended.  The file source checkpoint skips files already
     processed, and the anti-join makes a replayed micro-batch a no-op.
     """
@@ -66,11 +81,10 @@ def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
         flagged = batch.withColumn("__valid", valid_transaction())
         _append_epoch(flagged.where(~F.col("__valid")).drop("__valid"), quarantine_path, epoch)
         valid = flagged.where(F.col("__valid")).drop("__valid")
-        first = first_per_key(valid, "transaction_id", ["received_at", "batch_id"])
-        known = _existing_ids(s, table, "transaction_id")
-        if known is not None:
-            first = first.join(known, "transaction_id", "left_anti")
-        conform_transactions(first, run_ts).write.insertInto(table)
+        first = first_per_key(valid, "transaction_id", ["received_at", "batch_id"]).persist()
+        conform_transactions(_unseen(s, first, table, "transaction_id"), run_ts) \
+            .write.insertInto(table)
+        first.unpersist()
 
     return _start(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
                   available_now=available_now)
@@ -86,11 +100,9 @@ def dedupe_transactions(spark: SparkSession, landing: str, output: str, checkpoi
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        first = first_per_key(batch, "transaction_id", ["batch_id", "received_at"])
-        known = _existing_ids(s, output, "transaction_id")
-        if known is not None:
-            first = first.join(known, "transaction_id", "left_anti")
-        first.write.insertInto(output)
+        first = first_per_key(batch, "transaction_id", ["batch_id", "received_at"]).persist()
+        _unseen(s, first, output, "transaction_id").write.insertInto(output)
+        first.unpersist()
 
     return _start(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
                   available_now=available_now)

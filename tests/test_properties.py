@@ -1,7 +1,7 @@
 """Property tests: the numeric-text rule against a plain reading of it, and the contract split."""
 
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def expected(text):
     if not NUMBER.fullmatch(kept):
         return None
     try:
-        value = Decimal(kept).quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
+        value = Decimal(kept).quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP,
+                                       context=Context(prec=80))
     except InvalidOperation:
         return None
     return value if len(str(abs(value)).split(".")[0]) <= 28 else None

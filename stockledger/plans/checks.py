@@ -12,7 +12,7 @@ from stockledger.operators.reconcile import reconcile
 from stockledger.plans import DEFAULT_RUN_TS
 from stockledger.session import fresh_namespace
 from stockledger.sources.feeds import INVENTORY_TABLES, read_table, table_path, txn_feed
-from stockledger.sources.tables import append_table, create_table, qualified
+from stockledger.sources.tables import append_table, create_table, qualified, save_new_table
 
 RECONCILED_COLUMNS = ["inventory_id", "upc", "sku", "product_name", "quantity", "unit_price",
                       "transaction_date", "transaction_type"]
@@ -114,7 +114,7 @@ def enforce_contract(spark: SparkSession, batch: DataFrame, namespace: str,
     """
     labelled = quality.label_contract(batch)
     staged = qualified(namespace, "transaction_batch")
-    labelled.write.format("parquet").saveAsTable(staged)
+    save_new_table(spark, labelled, staged)
     staged_df = spark.table(staged)
     txn_table = qualified(namespace, "inventory_transaction")
     create_table(spark, txn_table, schemas.INVENTORY_TRANSACTION)

@@ -19,7 +19,8 @@ from stockledger.sources.feeds import (read_table, source_headers, source_transa
                                        table_path, txn_feed)
 from stockledger.sources.tables import (add_missing_columns, append_table, as_text,
                                         create_table, deploy_inventory_objects,
-                                        insert_by_position, qualified, replace_table)
+                                        insert_by_position, qualified, replace_table,
+                                        save_new_table)
 
 
 def conform_headers_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
@@ -69,7 +70,7 @@ def inventory_load(spark: SparkSession, headers_src: DataFrame, txns_src: DataFr
         observed = df.observe(obs[name], F.count_if(F.size("broken_rules") == 0).alias("valid"),
                               F.count_if(F.size("broken_rules") > 0).alias("rejected"))
         table = qualified(namespace, f"{name}_batch")
-        observed.write.format("parquet").saveAsTable(table)
+        save_new_table(spark, observed, table)
         staged[name] = spark.table(table)
     header_table = qualified(namespace, "inventory_header")
     txn_table = qualified(namespace, "inventory_transaction")
@@ -81,10 +82,9 @@ def inventory_load(spark: SparkSession, headers_src: DataFrame, txns_src: DataFr
         append_table(spark, batch.where(F.size("broken_rules") > 0),
                      qualified(namespace, f"{name}_quarantine"))
     headers, txns = spark.table(header_table), spark.table(txn_table)
-    quality.quality_report(txns).write.format("parquet").saveAsTable(
-        qualified(namespace, "quality_report"))
-    summaries.fiscal_summary(headers, txns).write.format("parquet").saveAsTable(
-        qualified(namespace, "fiscal_summary"))
+    save_new_table(spark, quality.quality_report(txns), qualified(namespace, "quality_report"))
+    save_new_table(spark, summaries.fiscal_summary(headers, txns),
+                   qualified(namespace, "fiscal_summary"))
     written = sum(int(o.get["valid"]) for o in obs.values())
     rejected = sum(int(o.get["rejected"]) for o in obs.values())
     counts = quality.row_counts({"h": headers, "t": txns}).agg(F.sum("row_count").alias("n"))
@@ -129,7 +129,7 @@ def evolve_and_load(spark: SparkSession, v2: DataFrame, table: str, namespace: s
                 if c not in ("created_date", "updated_date", "created_by", "updated_by")]
     labelled = _rejects(converted, required)
     staged = qualified(namespace, "v2_batch")
-    labelled.write.format("parquet").saveAsTable(staged)
+    save_new_table(spark, labelled, staged)
     batch = spark.table(staged)
     add_missing_columns(spark, table, converted)
     valid = batch.where(F.size("broken_rules") == 0).drop("broken_rules")
@@ -145,7 +145,7 @@ def upsert_transactions(spark: SparkSession, target: DataFrame, feed: DataFrame,
     feed rows go to quarantine.  The merged table is written to a new location."""
     labelled = quality.label_contract(feed)
     staged = qualified(namespace, "feed_batch")
-    labelled.write.format("parquet").saveAsTable(staged)
+    save_new_table(spark, labelled, staged)
     batch = spark.table(staged)
     append_table(spark, batch.where(~F.col("is_valid")), qualified(namespace, "feed_quarantine"))
     merged = merge_transactions(target, batch.where("is_valid"), run_time(run_ts))

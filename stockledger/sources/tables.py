@@ -33,13 +33,30 @@ def ddl_columns(schema: StructType) -> str:
                      + ("" if f.nullable else " NOT NULL") for f in schema.fields)
 
 
+def _name(table: str) -> str:
+    return table.replace("`", "")
+
+
 def create_table(spark: SparkSession, table: str, schema: StructType,
                  location: str | None = None) -> bool:
-    """Create a Parquet table if absent; returns True when it was created."""
-    existed = spark.catalog.tableExists(table.replace("`", ""))
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns(schema)}) USING parquet{loc}")
-    return not existed
+    """Create a Parquet table if absent; returns True when it was created.
+
+    Tables are created over an explicit location (a fresh folder under the
+    work root unless one is given), so dropping or re-pointing them later
+    never deletes files.
+    """
+    if spark.catalog.tableExists(_name(table)):
+        return False
+    location = location or fresh_path(spark, "table")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns(schema)}) USING parquet "
+              f"LOCATION '{location}'")
+    return True
+
+
+def save_new_table(spark: SparkSession, df: DataFrame, table: str,
+                   name_hint: str = "table") -> None:
+    """Write ``df`` as a new table over a fresh location under the work root."""
+    df.write.format("parquet").option("path", fresh_path(spark, name_hint)).saveAsTable(table)
 
 
 def add_missing_columns(spark: SparkSession, table: str, df: DataFrame) -> list[str]:
@@ -54,14 +71,14 @@ def add_missing_columns(spark: SparkSession, table: str, df: DataFrame) -> list[
 
 def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append by column name, creating the table if absent and widening it for new columns."""
-    if spark.catalog.tableExists(table.replace("`", "")):
+    if spark.catalog.tableExists(_name(table)):
         add_missing_columns(spark, table, df)
         cols = spark.table(table).columns
         aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
                               for c in cols])
         aligned.write.insertInto(table)
     else:
-        df.write.format("parquet").saveAsTable(table)
+        save_new_table(spark, df, table)
 
 
 def table_location(spark: SparkSession, table: str) -> str | None:
@@ -86,8 +103,23 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, name_hint: str
 
 
 def define_table_at(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    """Point ``table`` at ``location`` with ``schema`` (its catalog entry only)."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Point ``table`` at ``location`` with ``schema``, changing only catalog entries.
+
+    An external table is re-created over the new location (dropping it keeps
+    its files).  A managed table owns its files, so it is only re-pointed with
+    ``ALTER TABLE ... SET LOCATION`` and only when its columns stay the same;
+    a schema change on a managed table is refused rather than deleting data.
+    """
+    if spark.catalog.tableExists(_name(table)):
+        if spark.catalog.getTable(_name(table)).tableType == "MANAGED":
+            current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
+            if current != [(f.name, f.dataType) for f in schema.fields]:
+                raise ValueError(f"{table} is a managed table; replacing its schema would "
+                                 "delete its files. Use an external table.")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(_name(table))
+            return
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({ddl_columns(schema)}) USING parquet LOCATION '{location}'")
 
 

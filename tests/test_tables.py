@@ -12,7 +12,8 @@ from stockledger.session import fresh_namespace, fresh_path
 from stockledger.sources import snapshots
 from stockledger.sources.feeds import read_table
 from stockledger.sources.tables import (append_table, as_text, create_table,
-                                        deploy_inventory_objects, insert_by_position, qualified)
+                                        deploy_inventory_objects, insert_by_position, qualified,
+                                        save_new_table)
 from stockledger.plans.loads import export_fiscal_partitions
 
 
@@ -61,7 +62,7 @@ def test_deploy_twice(spark, small_dir):
 def test_snapshot_restore_round_trip(spark, small_dir):
     ns = fresh_namespace(spark, "t")
     table = qualified(ns, "txn")
-    read_table(spark, small_dir, "stock_txn").write.saveAsTable(table)
+    save_new_table(spark, read_table(spark, small_dir, "stock_txn"), table)
     before = _rows(spark.table(table))
     folder = fresh_path(spark, "snap")
     snapshots.snapshot(spark, spark.table(table), folder)
@@ -119,3 +120,17 @@ def test_quality_report_on_empty_table_gives_zeros(spark):
     empty = spark.createDataFrame([], "upc string, quantity int, unit_price decimal(10,2)")
     got = {r.check_name: r.issue_count for r in quality_report(empty).collect()}
     assert got == {"Missing UPC": 0, "Negative Quantity": 0, "Zero Price": 0}
+
+
+def test_restore_refuses_schema_change_on_managed_table(spark, small_dir):
+    import pytest
+
+    ns = fresh_namespace(spark, "t")
+    table = qualified(ns, "managed")
+    spark.createDataFrame([(1, "a")], "id int, v string").write.saveAsTable(table)
+    folder = fresh_path(spark, "snap")
+    snapshots.snapshot(spark, spark.table(table), folder)
+    append_table(spark, spark.createDataFrame([(2, "b", 3)], "id int, v string, w int"), table)
+    with pytest.raises(ValueError):
+        snapshots.restore(spark, folder, table)
+    assert spark.table(table).count() == 2

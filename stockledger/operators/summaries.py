@@ -174,3 +174,29 @@ def inventory_value_by_category(txn: DataFrame, items: DataFrame) -> DataFrame:
     return (joined.groupBy("category", "txn_month")
             .agg(F.sum("n").cast("bigint").alias("transaction_count"),
                  F.sum("v").cast(VALUE_TOTAL).alias("total_value")))
+
+
+def closing_stock_by_period(header_first: DataFrame, txn_first: DataFrame,
+                            start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+    """Per location, SKU and 4-4-5 period: the period's net movement and the closing
+    position (quantity and value) at its end.
+
+    Transactions are reduced to one row per (inventory id, SKU, day) before the
+    day is mapped to its period through the broadcast calendar, so the
+    running window per (location, SKU) holds one row per period.
+    """
+    cal = calendar_side(calendar_445(txn_first.sparkSession, start, end)
+                        .select("calendar_date", *PERIOD_KEYS, "fiscal_period_end_date"),
+                        calendar_days(start, end))
+    per_day = (txn_first.groupBy("inventory_id", "sku",
+                                 utc_date("transaction_date").alias("calendar_date"))
+               .agg(F.sum("quantity").alias("q"), F.sum("total_value").alias("v")))
+    moved = (per_day.join(cal, "calendar_date")
+             .join(header_first.select("inventory_id", "location_id"), "inventory_id")
+             .groupBy("location_id", "sku", *PERIOD_KEYS, "fiscal_period_end_date")
+             .agg(F.sum("q").cast("bigint").alias("net_quantity"),
+                  F.sum("v").cast(VALUE_TOTAL).alias("net_value")))
+    w = (Window.partitionBy("location_id", "sku").orderBy(*PERIOD_KEYS)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (moved.withColumn("closing_quantity", F.sum("net_quantity").over(w).cast("bigint"))
+            .withColumn("closing_value", F.sum("net_value").over(w).cast("decimal(32,2)")))

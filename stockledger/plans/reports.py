@@ -144,3 +144,10 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.demand_forecast(
         first_loaded_headers(read_table(spark, data_dir, "stock_header")),
         first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))
+
+
+def closing_stock_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net movement and closing position per location, SKU and 4-4-5 period."""
+    return summaries.closing_stock_by_period(
+        first_loaded_headers(read_table(spark, data_dir, "stock_header")),
+        first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))

@@ -58,6 +58,7 @@ JOBS = {
     "upsert_transactions": loads.upsert_transactions_job,
     "raw_data_key_profile": checks.raw_data_key_profile_job,
     "item_clusters": items.item_clusters_job,
+    "closing_stock_by_period": reports.closing_stock_by_period_job,
 }
 
 

@@ -47,32 +47,60 @@ def period_label(year, month) -> Column:
     return F.format_string("%04d-%02d", _col(year), _col(month))
 
 
+def transaction_day(ts) -> Column:
+    """The calendar day a transaction belongs to: its UTC date."""
+    return utc_date(ts)
+
+
+def fiscal_parts(d) -> list[Column]:
+    """Gregorian fiscal year, quarter and month of a day."""
+    d = _col(d)
+    return [F.year(d).cast("int").alias("fiscal_year"),
+            F.quarter(d).cast("int").alias("fiscal_quarter"),
+            F.month(d).cast("int").alias("fiscal_month")]
+
+
+def week_of_month(d) -> Column:
+    """Seven-day blocks counted from the 1st of the month, 1 to 5."""
+    return ((F.dayofmonth(_col(d)) - 1) / 7).cast("int") + 1
+
+
+def period_bounds(d) -> list[Column]:
+    """First and last day of the day's month."""
+    d = _col(d)
+    return [F.trunc(d, "month").alias("fiscal_period_start_date"),
+            F.last_day(d).alias("fiscal_period_end_date")]
+
+
+def period_end_flags(d, month, period_end) -> list[Column]:
+    """Month, quarter and year end flags from the day, its month and its period end."""
+    month_end = _col(d) == _col(period_end)
+    return [month_end.alias("is_month_end"),
+            (month_end & _col(month).isin(3, 6, 9, 12)).alias("is_quarter_end"),
+            (month_end & (_col(month) == 12)).alias("is_year_end")]
+
+
+def date_names(d, month, quarter) -> list[Column]:
+    """Full English day and month names and the quarter name Q1-Q4."""
+    return [day_name(d).alias("day_name"), month_name_of(month).alias("month_name"),
+            F.concat(F.lit("Q"), _col(quarter).cast("string")).alias("quarter_name")]
+
+
 def gregorian_columns(d) -> list[Column]:
     """The 16 calendar-dimension columns of day ``d`` under Gregorian rules."""
     d = _col(d)
-    month = F.month(d).cast("int")
-    week = ((F.dayofmonth(d) - 1) / 7).cast("int") + 1
-    period_end = F.last_day(d)
-    month_end = d == period_end
-    quarter_end = month_end & month.isin(3, 6, 9, 12)
-    quarter = F.quarter(d).cast("int")
+    year, quarter, month = fiscal_parts(d)
+    week = week_of_month(d)
+    start, end = period_bounds(d)
     return [
-        d.alias("calendar_date"),
-        F.year(d).cast("int").alias("fiscal_year"),
-        quarter.alias("fiscal_quarter"),
-        month.alias("fiscal_month"),
+        d.alias("calendar_date"), year, quarter, month,
         week.alias("fiscal_week"),
         F.date_format(d, "yyyy-MM").alias("fiscal_period"),
-        F.trunc(d, "month").alias("fiscal_period_start_date"),
-        period_end.alias("fiscal_period_end_date"),
-        month_end.alias("is_month_end"),
-        quarter_end.alias("is_quarter_end"),
-        (month_end & (month == 12)).alias("is_year_end"),
+        start, end,
+        *period_end_flags(d, F.month(d), F.last_day(d)),
         week.alias("week_of_month"),
         iso_day_of_week(d).alias("day_of_week"),
-        day_name(d).alias("day_name"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.concat(F.lit("Q"), quarter.cast("string")).alias("quarter_name"),
+        *date_names(d, F.month(d), F.quarter(d)),
     ]
 
 
@@ -104,7 +132,6 @@ def retail_445_columns(d) -> list[Column]:
                     .otherwise(5))
     start = F.date_add(iso_year_start(y), ((w0 - 1) * 7).cast("int"))
     end = F.date_add(start, (period_weeks * 7 - 1).cast("int"))
-    month_end = d == end
     return [
         d.alias("calendar_date"),
         y.alias("fiscal_year"),
@@ -114,12 +141,8 @@ def retail_445_columns(d) -> list[Column]:
         period_label(y, m).alias("fiscal_period"),
         start.alias("fiscal_period_start_date"),
         end.alias("fiscal_period_end_date"),
-        month_end.alias("is_month_end"),
-        (month_end & m.isin(3, 6, 9, 12)).alias("is_quarter_end"),
-        (month_end & (m == 12)).alias("is_year_end"),
+        *period_end_flags(d, m, end),
         (w - w0 + 1).cast("int").alias("week_of_month"),
         iso_day_of_week(d).alias("day_of_week"),
-        day_name(d).alias("day_name"),
-        month_name_of(m).alias("month_name"),
-        F.concat(F.lit("Q"), q.cast("string")).alias("quarter_name"),
+        *date_names(d, m, q),
     ]

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from stockledger.sources.tables import define_table_at, ddl_columns
+from stockledger.sources.tables import define_table_at
 from stockledger.session import fresh_path
 
 
@@ -92,7 +92,3 @@ def export_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
     (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(folder))
-
-
-def ddl_of(schema: StructType) -> str:
-    return ddl_columns(schema)

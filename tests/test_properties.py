@@ -4,7 +4,6 @@ import re
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from stockledger import schemas
 from stockledger.functions.numeric import safe_to_decimal

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.functions.dates import utc_date, utc_month
+from stockledger.operators.joins import skew_split_join
 from stockledger.session import cut_lineage
 
 VALUE_TOTAL = "decimal(22,2)"
@@ -165,7 +166,7 @@ def price_outliers(txn: DataFrame, threshold: float = 0.5) -> DataFrame:
                                 F.col("unit_price"))).alias("hi"))
               .select("sku", ((F.col("lo") + F.col("hi")) / 2).cast("decimal(11,3)")
                       .alias("sku_median")))
-    j = priced.select("transaction_id", "sku", "unit_price").join(median, "sku")
+    j = skew_split_join(priced.select("transaction_id", "sku", "unit_price"), median, "sku")
     dev = (F.col("unit_price") - F.col("sku_median")).cast("double") / \
         F.col("sku_median").cast("double")
     return (j.where(F.abs(F.col("unit_price") - F.col("sku_median"))

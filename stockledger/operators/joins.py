@@ -16,11 +16,53 @@ from stockledger.operators.calendar import (REFERENCE_END, REFERENCE_START, cale
 from stockledger.functions.dates import utc_date
 
 
+# A key holding at least this share of the fact rows is joined separately.
+HOT_KEY_SHARE = 0.01
+# The dimension rows of the hot keys are broadcast only up to this many rows.
+HOT_SIDE_MAX_ROWS = 1_000_000
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the fact's rows (at most 1/share of them).
+
+    One partial-then-final aggregation; only the few hot keys reach the driver.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return [r[0] for r in counts.where(F.col("n") >= total * F.lit(share)).select(key).collect()]
+
+
+def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                    share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Equi-join ``fact`` to ``dim`` on ``key`` with hot keys split off.
+
+    Rows of hot keys (each at least ``share`` of the fact) are joined to a
+    broadcast of the dimension rows of those keys, once that slice is
+    counted and found small; all other rows take an ordinary shuffled join
+    (where adaptive skew handling still applies).  The result equals
+    ``fact.join(dim, key, how)`` for inner and left joins.
+    """
+    hot = hot_keys(fact, key, share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_dim = dim.where(is_hot)
+    if hot_dim.count() > HOT_SIDE_MAX_ROWS:
+        return fact.join(dim, key, how)
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def txn_with_header(txn: DataFrame, header: DataFrame) -> DataFrame:
-    """Inner join of transactions to headers: id, location, date and line value."""
+    """Inner join of transactions to headers: id, location, date and line value.
+
+    A row-level join: a hot inventory id is split off and joined to a
+    broadcast of its few header rows.
+    """
     t = txn.select("transaction_id", "inventory_id", "transaction_date", "total_value")
     h = header.select("inventory_id", "location_id")
-    return (t.join(h, "inventory_id", "inner")
+    return (skew_split_join(t, h, "inventory_id", "inner")
             .select("transaction_id", "inventory_id", "location_id", "transaction_date",
                     "total_value"))
 

@@ -169,3 +169,17 @@ def test_demand_forecast_weights_recent_months(spark):
     # Months Jan=10, Feb=0, Mar=20, weights 3 (Mar), 2 (Feb), 1 (Jan).
     assert (r.forecast_month, r.history_months, r.last_month_quantity) == ("2024-04", 3, 20)
     assert math.isclose(r.forecast_quantity, (3 * 20 + 2 * 0 + 1 * 10) / 6, rel_tol=1e-3)
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from stockledger.operators.joins import skew_split_join
+
+    fact = spark.createDataFrame(
+        [("HOT", i) for i in range(300)] + [("A", 1), ("B", 2), (None, 3), ("ORPHAN", 4)],
+        "k string, v int")
+    dim = spark.createDataFrame([("HOT", "x"), ("HOT", "y"), ("A", "a"), ("B", None),
+                                 (None, "n")], "k string, d string")
+    for how in ("inner", "left"):
+        want = Counter(tuple(r) for r in fact.join(dim, "k", how).collect())
+        got = Counter(tuple(r) for r in skew_split_join(fact, dim, "k", how, 0.1).collect())
+        assert got == want, how

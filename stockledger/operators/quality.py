@@ -17,6 +17,7 @@ from stockledger.functions.numeric import exact_line_value, line_value, line_val
 from stockledger.functions.rules import (QUALITY_CHECKS, broken_contract_rules,
                                          missing_upc, negative_quantity, nonpositive_price)
 from stockledger.operators.calendar import REFERENCE_END, REFERENCE_START
+from stockledger.operators.joins import skew_split_join
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -103,8 +104,8 @@ def orphan_transactions(feed: DataFrame, headers: list[DataFrame],
         .where(F.col("inventory_id").isNotNull()).distinct() \
         .withColumn("__known", F.lit(True))
     day = utc_date("transaction_date")
-    flagged = (feed.select("transaction_id", "inventory_id", "transaction_date")
-               .join(known, "inventory_id", "left")
+    rows = feed.select("transaction_id", "inventory_id", "transaction_date")
+    flagged = (skew_split_join(rows, known, "inventory_id", "left")
                .select("transaction_id", "inventory_id", "transaction_date",
                        F.col("__known").isNull().alias("missing_header"),
                        F.coalesce(~day.between(F.lit(start), F.lit(end)), F.lit(True))

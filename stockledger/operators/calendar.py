@@ -24,13 +24,14 @@ REFERENCE_END = dt.date(2030, 12, 31)
 BROADCAST_MAX_DAYS = 200_000
 
 
-def _as_date(d) -> dt.date:
+def as_date(d) -> dt.date:
+    """A date from a date or an ISO ``yyyy-MM-dd`` text."""
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
 def date_spine(spark: SparkSession, start, end) -> DataFrame:
     """One ``calendar_date`` row per day from ``start`` to ``end`` inclusive."""
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     days = max((end - start).days + 1, 0)
     return spark.range(days).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("calendar_date"))
@@ -46,8 +47,8 @@ def transaction_day_bounds(txn: DataFrame, start=None, end=None,
                            ts_col: str = "transaction_date") -> DataFrame:
     """One row with ``start`` and ``end``: given bounds, else the first/last UTC day of ``ts_col``."""
     day = utc_date(ts_col)
-    start_c = F.lit(_as_date(start)) if start is not None else F.min(day)
-    end_c = F.lit(_as_date(end)) if end is not None else F.max(day)
+    start_c = F.lit(as_date(start)) if start is not None else F.min(day)
+    end_c = F.lit(as_date(end)) if end is not None else F.max(day)
     return txn.agg(start_c.alias("start"), end_c.alias("end"))
 
 
@@ -90,7 +91,7 @@ def calendar_profile(calendar: DataFrame) -> DataFrame:
 
 
 def calendar_days(start, end) -> int:
-    return max((_as_date(end) - _as_date(start)).days + 1, 0)
+    return max((as_date(end) - as_date(start)).days + 1, 0)
 
 
 def calendar_side(calendar: DataFrame, days: int | None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from stockledger import schemas
-from stockledger.operators.calendar import calendar_for_transactions, calendar_profile
+from stockledger.operators.calendar import (as_date, calendar_for_transactions, calendar_profile,
+                                            date_spine, transaction_day_bounds, with_gregorian,
+                                            with_retail_445)
 from stockledger.plans import DEFAULT_RUN_TS
 from stockledger.session import fresh_namespace
 from stockledger.sources.feeds import read_table
@@ -28,35 +30,39 @@ def calendar_profile_job(spark: SparkSession, data_dir: str, start=None, end=Non
     return calendar_profile(gregorian_calendar_job(spark, data_dir, start, end))
 
 
-def calendar_refresh(spark: SparkSession, calendar: DataFrame, namespace: str, run_ts=None,
-                     catalog: str = "spark_catalog") -> DataFrame:
-    """Replace the calendar table with ``calendar`` and profile the written table.
+def calendar_refresh(spark: SparkSession, start, end, namespace: str, run_ts=None,
+                     catalog: str = "spark_catalog", rules: str = "gregorian") -> DataFrame:
+    """Replace the calendar table with the days ``start``..``end`` and profile it.
 
     The write is observed, so the generated-day count comes from the write
-    itself rather than from a second pass over the frame.
+    itself; the profile is read back from the written table.
     """
-    from pyspark.sql import Observation
-
     table = qualified(namespace, "calendar_dim")
     create_table(spark, table, schemas.CALENDAR_DIM)
+    days = date_spine(spark, start, end)
+    calendar = with_gregorian(days) if rules == "gregorian" else with_retail_445(days)
     obs = Observation("calendar_write")
-    observed = calendar.observe(obs, F.count(F.lit(1)).alias("days"),
-                                F.min("calendar_date").alias("start"),
-                                F.max("calendar_date").alias("end"))
+    observed = calendar.observe(obs, F.count(F.lit(1)).alias("days"))
     replace_table(spark, observed, table, "calendar", schemas.CALENDAR_DIM)
-    metrics = obs.get
+    generated = int(obs.get["days"])
     profile = calendar_profile(spark.table(table))
     ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
     return profile.select(
         F.lit("SUCCESS").alias("status"),
-        F.lit(int(metrics["days"])).cast("bigint").alias("records_generated"),
-        F.concat_ws(" to ", F.date_format("min_date", "yyyy-MM-dd"),
-                    F.date_format("max_date", "yyyy-MM-dd")).alias("date_range"),
+        F.lit(generated).cast("bigint").alias("records_generated"),
+        F.lit(f"{start:%Y-%m-%d} to {end:%Y-%m-%d}").alias("date_range"),
         ts.alias("timestamp"), F.lit(catalog).alias("catalog"), F.lit(namespace).alias("schema"),
         "min_date", "max_date", "total_records", "distinct_years")
 
 
 def calendar_refresh_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Regenerate the calendar table for the transaction day span into a new namespace."""
-    cal = gregorian_calendar_job(spark, data_dir, start, end)
-    return calendar_refresh(spark, cal, fresh_namespace(spark, "calendar"), DEFAULT_RUN_TS)
+    """Regenerate the calendar table for the transaction day span into a new namespace.
+
+    Missing bounds are the first and last UTC transaction day (one aggregate
+    row brought to the driver).
+    """
+    if start is None or end is None:
+        bounds = transaction_day_bounds(read_table(spark, data_dir, "stock_txn"), start, end).first()
+        start, end = bounds["start"], bounds["end"]
+    return calendar_refresh(spark, as_date(start), as_date(end),
+                            fresh_namespace(spark, "calendar"), DEFAULT_RUN_TS)

@@ -71,3 +71,18 @@ def test_calendar_445_has_no_gaps_and_periods_tile(spark):
                           & (F.col("b") < F.lit(dt.date(2030, 12, 31))))
     assert inner.where((F.col("a") != F.col("s")) | (F.col("b") != F.col("e"))).count() == 0
     assert cal.count() == (dt.date(2030, 12, 31) - dt.date(1995, 1, 1)).days + 1
+
+
+def test_calendar_refresh_reference_range_and_empty(spark):
+    from stockledger.plans.calendars import calendar_refresh
+    from stockledger.session import fresh_namespace
+
+    r = calendar_refresh(spark, dt.date(2015, 1, 1), dt.date(2030, 12, 31),
+                         fresh_namespace(spark, "cal"), dt.datetime(2026, 1, 1)).first()
+    assert (r.status, r.records_generated, r.date_range, r.total_records, r.distinct_years) == \
+        ("SUCCESS", 5844, "2015-01-01 to 2030-12-31", 5844, 16)
+    assert (r.min_date, r.max_date) == (dt.date(2015, 1, 1), dt.date(2030, 12, 31))
+    ns = fresh_namespace(spark, "cal")
+    e = calendar_refresh(spark, dt.date(2024, 2, 1), dt.date(2024, 1, 1), ns).first()
+    assert (e.records_generated, e.date_range, e.min_date, e.total_records) == \
+        (0, "2024-02-01 to 2024-01-01", None, 0)

@@ -44,6 +44,20 @@ def conform_transactions(df: DataFrame, run_ts=None, actor: str = DEFAULT_ACTOR)
         "transaction_date", "transaction_type", *audit_columns(run_ts, actor))
 
 
+def evolve_to_schema(df: DataFrame, schema, backfills: dict | None = None) -> DataFrame:
+    """Rewrite rows to ``schema``: keep, narrow or widen each column by ``try_cast``
+    (NULL where a value does not fit), and fill absent columns from ``backfills``
+    (a Column per name) or with NULL.  Columns not in ``schema`` are dropped."""
+    backfills = backfills or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(backfills.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def evolve_transactions_v2(df: DataFrame, run_ts=None, actor: str = DEFAULT_ACTOR) -> DataFrame:
     """Rewrite rows of the wider v2 feed to the transaction table's schema plus new columns.
 

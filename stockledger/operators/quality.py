@@ -56,6 +56,12 @@ def label_contract(feed: DataFrame) -> DataFrame:
             .withColumn("is_valid", F.size("broken_rules") == 0))
 
 
+def split_by_contract(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows of a labelled batch; together they are the batch."""
+    labelled = label_contract(feed)
+    return labelled.where(F.col("is_valid")), labelled.where(~F.col("is_valid"))
+
+
 def line_value_overflow(feed: DataFrame) -> DataFrame:
     """Rows whose exact quantity x price does not fit the DECIMAL(12,2) line value."""
     return (feed.where(line_value_overflows("quantity", "unit_price"))

@@ -56,3 +56,26 @@ def test_line_value_overflow_is_null(spark):
     df = spark.createDataFrame([("T", "I", "u", "s", None, 2_000_000_000, D("99999999.99"), T0,
                                  "IN", None, None)], schemas.SOURCE_TRANSACTION)
     assert conform_transactions(df, T0).first().total_value is None
+
+
+def test_evolve_to_schema_narrows_widens_and_backfills(spark):
+    from pyspark.sql import types as T
+
+    from stockledger.operators.conform import evolve_to_schema
+
+    df = spark.createDataFrame([(5_000_000_000, D("1.005"), "x")],
+                               "quantity bigint, unit_price decimal(12,4), extra string")
+    target = T.StructType([T.StructField("quantity", T.IntegerType()),
+                           T.StructField("unit_price", T.DecimalType(10, 2)),
+                           T.StructField("uom", T.StringType())])
+    r = evolve_to_schema(df, target, {"uom": F.lit("EA")}).first()
+    assert tuple(r) == (None, D("1.01"), "EA")
+
+
+def test_split_by_contract_partitions_the_batch(spark):
+    from stockledger.operators.quality import split_by_contract
+
+    src = _txns(spark).withColumn("batch_id", F.lit(1)).withColumn("received_at", F.lit(T0))
+    src = src.unionByName(src.limit(2).withColumn("upc", F.lit(None)))
+    valid, rejected = split_by_contract(src)
+    assert valid.count() + rejected.count() == src.count() and rejected.count() == 2

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from stockledger.sources.tables import define_table_at
+from stockledger.sources.tables import define_table_at, table_location
 from stockledger.session import fresh_path
 
 
@@ -60,11 +60,15 @@ def restore(spark: SparkSession, folder: str, table: str) -> str:
     return location
 
 
-def table_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a file-based frame, from file metadata only."""
-    sizes = df.select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = sizes.agg(F.sum("file_size")).first()[0]
-    return int(total or 0)
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the Parquet files under ``folder``, from file listings only.
+
+    The binary-file source yields one row per file, and with only its
+    ``length`` column selected no file content is read.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(folder))
+    return int(files.agg(F.sum("length")).first()[0] or 0)
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = 128 * 1024 * 1024) -> str:
@@ -75,7 +79,7 @@ def compact(spark: SparkSession, table: str, target_bytes: int = 128 * 1024 * 10
     """
     df = spark.table(table)
     schema = df.schema
-    files = max(1, math.ceil(table_bytes(df) / target_bytes))
+    files = max(1, math.ceil(folder_bytes(spark, table_location(spark, table)) / target_bytes))
     location = fresh_path(spark, "compact")
     df.repartition(files).write.mode("error").parquet(location)
     define_table_at(spark, table, schema, location)

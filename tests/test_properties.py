@@ -69,3 +69,34 @@ def test_valid_plus_rejected_is_the_batch(spark, rows):
                     and abs(Decimal(r.quantity) * r.unit_price) > Decimal("9999999999.99"))
         assert ("total_value_overflow" in r.broken_rules) == overflow
         assert (r.total_value is None) == (r.quantity is None or r.unit_price is None or overflow)
+
+
+SIDE = st.lists(st.tuples(st.sampled_from(["1", "2", "3", None]),
+                          st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])),
+                max_size=12)
+
+
+@settings(max_examples=25, deadline=None)
+@given(SIDE, SIDE)
+def test_reconcile_matches_set_comparison(spark, left, right):
+    from stockledger.operators.reconcile import reconcile
+
+    schema = "id string, a string, b int"
+    got = {r.id: (r.status, list(r.changed_columns)) for r in reconcile(
+        spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), "id",
+        ["a", "b"]).collect()}
+    want = {}
+    for key in {r[0] for r in left + right if r[0] is not None}:
+        src = {r[1:] for r in left if r[0] == key}
+        tgt = {r[1:] for r in right if r[0] == key}
+        if not tgt:
+            want[key] = ("added", [])
+        elif not src:
+            want[key] = ("removed", [])
+        elif src == tgt:
+            want[key] = ("unchanged", [])
+        else:
+            cols = [c for i, c in enumerate(["a", "b"])
+                    if {t[i] for t in src} != {t[i] for t in tgt}]
+            want[key] = ("changed", cols)
+    assert got == want

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockledger.functions.dates import gregorian_columns, retail_445_columns, utc_date
 
-# The range the calendar job generates by default in the original deployment.
-REFERENCE_START = dt.date(2015, 1, 1)
-REFERENCE_END = dt.date(2030, 12, 31)
+# Default calendar range: 2015-01-01 to 2030-12-31.
+DEFAULT_START = dt.date(2015, 1, 1)
+DEFAULT_END = dt.date(2030, 12, 31)
 
 # A calendar up to this many days is broadcast to the fact side of a join.
 BROADCAST_MAX_DAYS = 200_000
@@ -60,12 +60,12 @@ def with_retail_445(days: DataFrame) -> DataFrame:
     return days.select(*retail_445_columns("calendar_date"))
 
 
-def gregorian_calendar(spark: SparkSession, start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+def gregorian_calendar(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The 16-column calendar dimension under Gregorian rules."""
     return with_gregorian(date_spine(spark, start, end))
 
 
-def calendar_445(spark: SparkSession, start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+def calendar_445(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The 16-column calendar dimension under the 4-4-5 retail rules."""
     return with_retail_445(date_spine(spark, start, end))
 

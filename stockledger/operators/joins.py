@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from stockledger.operators.calendar import (REFERENCE_END, REFERENCE_START, calendar_days,
+from stockledger.operators.calendar import (DEFAULT_END, DEFAULT_START, calendar_days,
                                             calendar_side, gregorian_calendar)
 from stockledger.functions.dates import utc_date
 
@@ -72,7 +72,7 @@ def txn_with_calendar(txn: DataFrame, calendar: DataFrame | None = None,
     """Transactions joined to the calendar day of their UTC transaction date."""
     if calendar is None:
         calendar = gregorian_calendar(txn.sparkSession)
-        calendar_days_bound = calendar_days(REFERENCE_START, REFERENCE_END)
+        calendar_days_bound = calendar_days(DEFAULT_START, DEFAULT_END)
     cal = calendar_side(calendar.select("calendar_date", "fiscal_year", "fiscal_month",
                                         "fiscal_quarter"), calendar_days_bound)
     t = txn.select("transaction_id", utc_date("transaction_date").alias("calendar_date"))

@@ -16,7 +16,7 @@ from stockledger.functions.dates import utc_date
 from stockledger.functions.numeric import exact_line_value, line_value, line_value_overflows
 from stockledger.functions.rules import (QUALITY_CHECKS, broken_contract_rules,
                                          missing_upc, negative_quantity, nonpositive_price)
-from stockledger.operators.calendar import REFERENCE_END, REFERENCE_START
+from stockledger.operators.calendar import DEFAULT_END, DEFAULT_START
 from stockledger.operators.joins import skew_split_join
 
 
@@ -104,7 +104,7 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def orphan_transactions(feed: DataFrame, headers: list[DataFrame],
-                        start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+                        start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Feed rows that the header join or the calendar join would drop, with reasons."""
     known = union_all([h.select("inventory_id") for h in headers]) \
         .where(F.col("inventory_id").isNotNull()).distinct() \

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from stockledger.functions.dates import utc_date, utc_month
 from stockledger.functions.numeric import decimal_mean
 from stockledger.functions.rules import normalize_code
-from stockledger.operators.calendar import (REFERENCE_END, REFERENCE_START, calendar_445,
+from stockledger.operators.calendar import (DEFAULT_END, DEFAULT_START, calendar_445,
                                             calendar_days, calendar_side, gregorian_calendar)
 from stockledger.operators.joins import transaction_totals_by_id
 
@@ -99,13 +99,13 @@ def _summary_by_calendar(txn: DataFrame, calendar: DataFrame, days: int,
                  decimal_mean(F.sum("price_sum"), F.sum("price_rows")).alias("avg_unit_price")))
 
 
-def txn_calendar_summary(txn: DataFrame, start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+def txn_calendar_summary(txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per Gregorian month of each transaction's own day: rows, value and mean price."""
     cal = gregorian_calendar(txn.sparkSession, start, end)
     return _summary_by_calendar(txn, cal, calendar_days(start, end), [])
 
 
-def fiscal_summary_445(txn: DataFrame, start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+def fiscal_summary_445(txn: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per 4-4-5 period of each transaction's own day, with the period's bounds."""
     cal = calendar_445(txn.sparkSession, start, end)
     out = _summary_by_calendar(txn, cal, calendar_days(start, end),
@@ -177,7 +177,7 @@ def inventory_value_by_category(txn: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def closing_stock_by_period(header_first: DataFrame, txn_first: DataFrame,
-                            start=REFERENCE_START, end=REFERENCE_END) -> DataFrame:
+                            start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per location, SKU and 4-4-5 period: the period's net movement and the closing
     position (quantity and value) at its end.
 

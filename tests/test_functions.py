@@ -27,7 +27,7 @@ def test_safe_to_decimal_cases(spark):
         assert (value is None and want is None) or value == want, text
 
 
-def test_gregorian_reference_range(spark):
+def test_gregorian_default_range(spark):
     cal = gregorian_calendar(spark)
     stats = cal.agg(F.count(F.lit(1)), F.count_distinct("fiscal_year"),
                     F.count_if("is_month_end"), F.count_if("is_quarter_end"),
@@ -73,7 +73,7 @@ def test_calendar_445_has_no_gaps_and_periods_tile(spark):
     assert cal.count() == (dt.date(2030, 12, 31) - dt.date(1995, 1, 1)).days + 1
 
 
-def test_calendar_refresh_reference_range_and_empty(spark):
+def test_calendar_refresh_default_range_and_empty(spark):
     from stockledger.plans.calendars import calendar_refresh
     from stockledger.session import fresh_namespace
 

@@ -177,6 +177,23 @@ def streaming_quality_by_batch(spark: SparkSession, landing: str, table: str, ro
     return maintain_aggregate(spark, agg, ["batch_id"], table, root, checkpoint, available_now)
 
 
+def _fold_touched(spark: SparkSession, state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Fold a header batch into the state, recomputing only the ids it touches.
+
+    With few enough ids in the batch, they are broadcast: untouched state rows
+    pass through a broadcast anti-join (no shuffle of the state) and only the
+    touched rows are regrouped with the batch.
+    """
+    if state is None:
+        return merge_latest_headers(None, batch)
+    ids = batch.where(F.col("inventory_id").isNotNull()).select("inventory_id").distinct()
+    if ids.count() > BROADCAST_KEYS_MAX:
+        return merge_latest_headers(state, batch)
+    touched = state.join(F.broadcast(ids), "inventory_id", "left_semi")
+    untouched = state.join(F.broadcast(ids), "inventory_id", "left_anti")
+    return untouched.unionByName(merge_latest_headers(touched, batch))
+
+
 def header_upsert(spark: SparkSession, landing: str, table: str, state_table: str, root: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the header table at one current row per id from the header feed.
@@ -193,8 +210,7 @@ def header_upsert(spark: SparkSession, landing: str, table: str, state_table: st
             state_table.replace("`", "")) else None
         if current and current.rstrip("/").endswith(f"state/epoch={epoch}"):
             return
-        state = s.table(state_table) if current else None
-        new_state = merge_latest_headers(state, batch)
+        new_state = _fold_touched(s, s.table(state_table) if current else None, batch)
         new_state.write.mode("overwrite").parquet(state_loc)
         define_table_at(s, state_table, new_state.schema, state_loc)
         header_loc = f"{root.rstrip('/')}/header/epoch={epoch}"

@@ -51,29 +51,37 @@ def _values_equal(a: list[Column], b: list[Column]) -> Column:
     return cond
 
 
-def header_versions(headers: DataFrame) -> DataFrame:
-    """Slowly changing history: one row per run of equal business values per header id.
-
-    A header id has a handful of rows (one per send), so the window over an
-    id is small; the version intervals come from the next version's start.
+def version_history(df: DataFrame, key: str, values: list[str], order: list[str],
+                    time_col: str) -> DataFrame:
+    """One row per run of equal ``values`` per ``key``, with its validity interval.
+
+    Rows are ordered per key by ``order`` then ``values`` (NULLs first);
+    consecutive rows with equal values (NULL equal to NULL) form one version,
+    valid from its first row's ``time_col`` until the next version starts.
+    A key has a handful of rows (one per send), so each window is small.
     """
-    order = [F.col("received_at").asc_nulls_first(), F.col("batch_id").asc_nulls_first()] + \
-        [F.col(c).asc_nulls_first() for c in HEADER_VALUES]
-    w = Window.partitionBy("inventory_id").orderBy(*order)
-    prev = [F.lag(c).over(w) for c in HEADER_VALUES]
-    starts = (headers.where(F.col("inventory_id").isNotNull())
-              .select("inventory_id", *HEADER_VALUES, "received_at", "batch_id")
+    sort = [F.col(c).asc_nulls_first() for c in order + values]
+    w = Window.partitionBy(key).orderBy(*sort)
+    prev = [F.lag(c).over(w) for c in values]
+    starts = (df.where(F.col(key).isNotNull())
+              .select(key, *values, *[c for c in order if c not in values])
               .withColumn("__n", F.row_number().over(w))
               .withColumn("__new", (F.col("__n") == 1)
-                          | ~_values_equal([F.col(c) for c in HEADER_VALUES], prev))
+                          | ~_values_equal([F.col(c) for c in values], prev))
               .where(F.col("__new")))
-    wv = Window.partitionBy("inventory_id").orderBy("__n")
+    wv = Window.partitionBy(key).orderBy("__n")
     versions = (starts
                 .withColumn("version_no", F.row_number().over(wv).cast("int"))
-                .withColumn("valid_to", F.lead("received_at").over(wv))
+                .withColumn("valid_to", F.lead(time_col).over(wv))
                 .withColumn("is_current", F.lead("__n").over(wv).isNull()))
-    return versions.select("inventory_id", "version_no", *HEADER_VALUES,
-                           F.col("received_at").alias("valid_from"), "valid_to", "is_current")
+    return versions.select(key, "version_no", *values, F.col(time_col).alias("valid_from"),
+                           "valid_to", "is_current")
+
+
+def header_versions(headers: DataFrame) -> DataFrame:
+    """Slowly changing history of each header id (received_at, then batch_id order)."""
+    return version_history(headers, "inventory_id", HEADER_VALUES,
+                           ["received_at", "batch_id"], "received_at")
 
 
 def merge_transactions(target: DataFrame, valid_feed: DataFrame, run_ts: Column,

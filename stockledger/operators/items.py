@@ -139,3 +139,24 @@ def item_clusters(items: DataFrame, max_rounds: int = 64) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("sku", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+# Item values whose change makes a new version of an item record.
+ITEM_VERSION_VALUES = ["upc", "product_name", "category", "unit_cost", "list_price",
+                       "weight_kg", "case_pack", "currency"]
+
+
+def item_master_history(items: DataFrame) -> DataFrame:
+    """Slowly changing history of each normalized SKU's item record.
+
+    Versions follow ``updated_at`` (then the values); consecutive records
+    with the same stored values are one version.  Numbers are parsed by the
+    safe-to-decimal rule.
+    """
+    from stockledger.operators.history import version_history
+
+    keyed = normalized_items(items).withColumn("sku", F.col("__sku")).drop("__sku")
+    hist = version_history(keyed, "sku", ITEM_VERSION_VALUES, ["updated_at"], "updated_at")
+    return hist.select("sku", "version_no", "upc", "product_name", "category",
+                       *[safe_to_decimal(c).alias(c) for c in ITEM_NUMERIC_COLUMNS],
+                       "currency", "valid_from", "valid_to", "is_current")

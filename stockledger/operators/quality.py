@@ -15,7 +15,8 @@ from pyspark.errors import AnalysisException
 from stockledger.functions.dates import utc_date
 from stockledger.functions.numeric import exact_line_value, line_value, line_value_overflows
 from stockledger.functions.rules import (QUALITY_CHECKS, broken_contract_rules,
-                                         missing_upc, negative_quantity, nonpositive_price)
+                                         missing_upc, negative_quantity, nonpositive_price,
+                                         valid_transaction)
 from stockledger.operators.calendar import DEFAULT_END, DEFAULT_START
 from stockledger.operators.joins import skew_split_join
 
@@ -191,20 +192,24 @@ def late_arrivals(feed: DataFrame, lateness_hours: float = 72) -> DataFrame:
             .drop("__max_lag"))
 
 
-def batch_load_audit(feed: DataFrame, target: DataFrame) -> DataFrame:
-    """Per landing batch: rows, invalid, repeated within the batch, known and new ids."""
-    loaded = target.select("transaction_id").distinct().withColumn("__known", F.lit(True))
-    labeled = label_contract(feed).join(loaded, "transaction_id", "left")
+def landing_batch_audit(feed: DataFrame, target: DataFrame, key: str, valid) -> DataFrame:
+    """Per landing batch: rows, invalid, repeated within the batch, known and new keys.
+
+    ``known_rows`` counts rows whose key the target holds; ``new_ids`` counts
+    distinct keys the target lacks whose first batch is this one.
+    """
+    loaded = target.select(key).distinct().withColumn("__known", F.lit(True))
+    labeled = feed.withColumn("__valid", valid).join(loaded, key, "left")
     base = labeled.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("is_valid")).cast("bigint").alias("invalid_rows"),
+        F.count_if(~F.col("__valid")).cast("bigint").alias("invalid_rows"),
         F.count_if(F.col("__known").isNotNull()).cast("bigint").alias("known_rows"))
     repeated = (feed.groupBy(*feed.columns).count()
                 .groupBy("batch_id")
                 .agg(F.sum(F.col("count") - 1).cast("bigint").alias("repeated_rows")))
-    first_seen = (feed.where(F.col("transaction_id").isNotNull())
-                  .groupBy("transaction_id").agg(F.min("batch_id").alias("batch_id"))
-                  .join(loaded, "transaction_id", "left_anti")
+    first_seen = (feed.where(F.col(key).isNotNull())
+                  .groupBy(key).agg(F.min("batch_id").alias("batch_id"))
+                  .join(loaded, key, "left_anti")
                   .groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_ids")))
     return (base.join(repeated, "batch_id", "left").join(first_seen, "batch_id", "left")
             .select("batch_id", "rows", "invalid_rows",
@@ -213,6 +218,21 @@ def batch_load_audit(feed: DataFrame, target: DataFrame) -> DataFrame:
                     F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids")))
 
 
+def batch_load_audit(feed: DataFrame, target: DataFrame) -> DataFrame:
+    """Per transaction landing batch: rows, invalid, repeated, known and new ids."""
+    return landing_batch_audit(feed, target, "transaction_id", valid_transaction())
+
+
+def header_batch_audit(feed: DataFrame, target: DataFrame) -> DataFrame:
+    """Per header landing batch: rows, rows with a NULL header column, repeated,
+    known and new header ids."""
+    valid = F.lit(True)
+    for c in ["inventory_id", "location_id", "fiscal_period", "fiscal_year", "fiscal_month",
+              "fiscal_quarter"]:
+        valid = valid & F.col(c).isNotNull()
+    return landing_batch_audit(feed, target, "inventory_id", valid)
+
+
 def source_load_control_totals(feed: DataFrame, target_first: DataFrame) -> DataFrame:
     """Per batch: feed rows and value against rows and value that reached the table."""
     loaded = target_first.select("transaction_id", F.col("total_value").alias("__loaded_value"),

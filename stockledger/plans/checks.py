@@ -129,3 +129,9 @@ def enforce_txn_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ns = fresh_namespace(spark, "contract")
     return enforce_contract(spark, txn_feed(spark, table_path(data_dir, "txn_feed")), ns,
                             DEFAULT_RUN_TS)
+
+
+def header_feed_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received, rejected, repeated, known and new header ids per header landing batch."""
+    return quality.header_batch_audit(read_table(spark, data_dir, "header_feed"),
+                                      read_table(spark, data_dir, "stock_header"))

@@ -62,3 +62,8 @@ def inventory_value_by_category_job(spark: SparkSession, data_dir: str) -> DataF
 
     master = items.latest_item_master(read_table(spark, data_dir, "item_feed"))
     return inventory_value_by_category(read_table(spark, data_dir, "stock_txn"), master)
+
+
+def item_master_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of each item record, with parsed numbers."""
+    return items.item_master_history(read_table(spark, data_dir, "item_feed"))

@@ -59,6 +59,8 @@ JOBS = {
     "raw_data_key_profile": checks.raw_data_key_profile_job,
     "item_clusters": items.item_clusters_job,
     "closing_stock_by_period": reports.closing_stock_by_period_job,
+    "header_feed_load_audit": checks.header_feed_load_audit_job,
+    "item_master_history": items.item_master_history_job,
 }
 
 

@@ -68,13 +68,3 @@ def valid_transaction(quantity="quantity", unit_price="unit_price") -> Column:
 def normalize_code(c) -> Column:
     """Trim surrounding spaces and upper-case (SKUs, transaction types)."""
     return F.upper(F.trim(_col(c)))
-
-
-def blank_to_null(c) -> Column:
-    """NULL for NULL or text that is empty after trimming."""
-    return F.when(F.trim(_col(c)) != "", _col(c))
-
-
-def row_key(*cols) -> Column:
-    """Struct ordering rows by the given columns in turn (NULLs sort first)."""
-    return F.struct(*[_col(c) for c in cols])

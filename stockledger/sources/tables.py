@@ -125,8 +125,19 @@ def define_table_at(spark: SparkSession, table: str, schema: StructType, locatio
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str,
                     name_hint: str = "table") -> str:
-    """Replace every row of ``table`` with ``df`` (new columns kept, old ones dropped)."""
-    return replace_table(spark, df, table, name_hint)
+    """Replace every row of ``table`` with ``df``, merging schemas.
+
+    The table keeps its columns (in order, NULL where ``df`` lacks them) and
+    gains the new columns of ``df`` after them.  Returns the new location.
+    """
+    if not spark.catalog.tableExists(_name(table)):
+        return replace_table(spark, df, table, name_hint)
+    old = spark.table(table).schema
+    have = set(df.columns)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in have
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in old.fields]
+    cols += [F.col(c) for c in df.columns if c not in set(old.names)]
+    return replace_table(spark, df.select(*cols), table, name_hint)
 
 
 def insert_by_position(spark: SparkSession, df: DataFrame, table: str) -> None:

@@ -79,3 +79,21 @@ def test_split_by_contract_partitions_the_batch(spark):
     src = src.unionByName(src.limit(2).withColumn("upc", F.lit(None)))
     valid, rejected = split_by_contract(src)
     assert valid.count() + rejected.count() == src.count() and rejected.count() == 2
+
+
+def test_stamp_audit_headers_with_txn_and_orphans(spark):
+    from stockledger.operators.conform import stamp_audit
+    from stockledger.operators.joins import headers_with_txn
+    from stockledger.operators.quality import orphan_rows
+
+    h = conform_headers(_headers(spark, [1, 2, 6]), T0)
+    t = conform_transactions(_txns(spark), T0)
+    restamped = stamp_audit(h, dt.datetime(2025, 1, 1), "system").first()
+    assert (restamped.created_by, restamped.updated_date) == ("system", dt.datetime(2025, 1, 1))
+    joined = headers_with_txn(h.select("inventory_id", "fiscal_month"),
+                              t.select("inventory_id", "transaction_id"))
+    per_header = {r.inventory_id: r.n for r in joined.groupBy("inventory_id")
+                  .agg(F.count("transaction_id").alias("n")).collect()}
+    assert per_header == {"INV-2024-001": 2, "INV-2024-002": 1, "INV-2024-006": 0}
+    orphans = {r.transaction_id for r in orphan_rows(t, h, "inventory_id").collect()}
+    assert orphans == {"TXN-004", "TXN-005", "TXN-006", "TXN-007"}

@@ -134,3 +134,15 @@ def test_restore_refuses_schema_change_on_managed_table(spark, small_dir):
     with pytest.raises(ValueError):
         snapshots.restore(spark, folder, table)
     assert spark.table(table).count() == 2
+
+
+def test_scan_and_overwrite_table(spark):
+    from stockledger.sources.tables import overwrite_table, scan_table
+
+    ns = fresh_namespace(spark, "t")
+    table = qualified(ns, "t")
+    save_new_table(spark, spark.createDataFrame([(1, "a")], "id int, v string"), table)
+    overwrite_table(spark, spark.createDataFrame([(2, 3.5)], "id int, w double"), table)
+    out = scan_table(spark, ns, "t")
+    assert out.columns == ["id", "v", "w"]
+    assert [tuple(r) for r in out.collect()] == [(2, None, 3.5)]

@@ -100,3 +100,25 @@ def test_merge_groups_is_idempotent_per_epoch(spark):
     assert sorted(spark.table(table).collect(), key=lambda r: str(r.k)) == \
         sorted([("a", 1), (None, 5)], key=lambda r: str(r[0]))
     assert spark.table(table).where(F.col("k").isNull()).count() == 1
+
+
+def test_windowed_value_closes_windows_and_drops_late_rows(spark):
+    hour = dt.timedelta(hours=1)
+
+    def rows(*events):
+        return [(f"T{i}{inv}{h}", inv, q, "1.00", h, "INBOUND", batch)
+                for i, (inv, h, q, batch) in enumerate(events)]
+
+    landing, out, ckpt = (fresh_path(spark, n) for n in ("land", "out", "ckpt"))
+    rounds = [rows(("I1", 0.5, 1, 1), ("I1", 1.5, 2, 1), ("I2", 1.5, 3, 1)),
+              rows(("I1", 100, 4, 2), ("I2", 0.7, 5, 2)),
+              rows(("I1", 0.2, 6, 3))]
+    for r in rounds:
+        _land(_feed(spark, r), landing)
+        jobs.windowed_value(spark, landing, out, ckpt).awaitTermination()
+    got = {(r.window_start, r.inventory_id): (r.rows, r.value_sum)
+           for r in spark.read.parquet(out).collect()}
+    # The row 100 hours on moves the 48-hour watermark past the first two hours; the
+    # row at 0.2 hours arrives after that and is dropped; the 100-hour window stays open.
+    assert got == {(T, "I1"): (1, D("1.00")), (T, "I2"): (1, D("5.00")),
+                   (T + hour, "I1"): (1, D("2.00")), (T + hour, "I2"): (1, D("3.00"))}

@@ -19,8 +19,8 @@ from stockledger.sources.feeds import (read_table, source_headers, source_transa
                                        table_path, txn_feed)
 from stockledger.sources.tables import (add_missing_columns, append_table, as_text,
                                         create_table, deploy_inventory_objects,
-                                        insert_by_position, qualified, replace_table,
-                                        save_new_table)
+                                        insert_by_position, qualified, replace_partitions,
+                                        replace_table, save_new_table)
 
 
 def conform_headers_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS,
@@ -189,14 +189,19 @@ def snapshot_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read_snapshot(spark, folder)
 
 
-def export_fiscal_partitions(df: DataFrame, folder: str) -> DataFrame:
-    """Write transactions under one subfolder per UTC month; return the folder's rows."""
-    snapshots.export_partitions(df.withColumn("txn_month", utc_month("transaction_date")),
-                                folder, "txn_month")
-    return df.sparkSession.read.parquet(folder).select(*df.columns, "txn_month")
+def export_fiscal_partitions(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Export transactions into ``table``, one partition (subfolder) per UTC month.
+
+    Months present in ``df`` are replaced, all others are left as they are.
+    Returns the table's rows.
+    """
+    replace_partitions(spark, df.withColumn("txn_month", utc_month("transaction_date")), table,
+                       "txn_month", "export")
+    return spark.table(table).select(*df.columns, "txn_month")
 
 
 def export_fiscal_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table exported by month and read back."""
-    return export_fiscal_partitions(read_table(spark, data_dir, "stock_txn"),
-                                    fresh_path(spark, "export"))
+    ns = fresh_namespace(spark, "export")
+    return export_fiscal_partitions(spark, read_table(spark, data_dir, "stock_txn"),
+                                    qualified(ns, "transactions_by_month"))

@@ -84,15 +84,3 @@ def compact(spark: SparkSession, table: str, target_bytes: int = 128 * 1024 * 10
     df.repartition(files).write.mode("error").parquet(location)
     define_table_at(spark, table, schema, location)
     return location
-
-
-def export_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
-    """Write rows under one subfolder per ``partition_col`` value, replacing only
-    the subfolders present in ``df``.
-
-    The rebalance hint clusters rows by partition value while letting adaptive
-    execution split a large month over several tasks and files.
-    """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(folder))

@@ -9,6 +9,9 @@ previous version are left where they are.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -140,6 +143,55 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: str,
     return replace_table(spark, df.select(*cols), table, name_hint)
 
 
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of ``column`` that have a subfolder ``column=value`` under ``folder``,
+    taken from the file listing (no rows are read)."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+    found = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{column}="):
+                found.add(unquote(part.split("=", 1)[1]))
+    return sorted(found)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, column: str,
+                       name_hint: str = "partitions") -> list[str]:
+    """Write ``df`` partitioned by ``column`` into a new folder, then point each written
+    partition of ``table`` (created if absent) at its new subfolder.
+
+    Partitions not in ``df`` keep their rows; replaced partitions keep their old
+    files, which no longer belong to the table.  Returns the values written.
+    The rebalance hint lets adaptive execution split a large partition value
+    over several tasks and files.
+    """
+    if not spark.catalog.tableExists(_name(table)):
+        fields = [f for f in df.schema.fields if f.name != column]
+        part = next(f for f in df.schema.fields if f.name == column)
+        spark.sql(f"CREATE TABLE {table} ({ddl_columns(StructType(fields + [part]))}) "
+                  f"USING parquet PARTITIONED BY (`{column}`) "
+                  f"LOCATION '{fresh_path(spark, name_hint)}'")
+    version = fresh_path(spark, name_hint)
+    df.hint("rebalance", column).write.mode("error").partitionBy(column).parquet(version)
+    values = _partition_values(spark, version, column)
+    existing = {row[0].split("=", 1)[1] for row in
+                spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    specs = {v: (f"PARTITION (`{column}` = '{v}')", f"'{version}/{column}={quote(v)}'")
+             for v in values}
+    new = [v for v in values if v not in existing]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS "
+                  + " ".join(f"{specs[v][0]} LOCATION {specs[v][1]}" for v in new))
+    for v in values:
+        if v in existing:
+            spark.sql(f"ALTER TABLE {table} {specs[v][0]} SET LOCATION {specs[v][1]}")
+    spark.catalog.refreshTable(_name(table))
+    return values
+
+
 def insert_by_position(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Insert rows by column position, casting the i-th value to the i-th column's type."""
     target = spark.table(table).schema

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from stockledger.functions.rules import (missing_upc, negative_quantity, nonposi
 from stockledger.operators.conform import conform_transactions
 from stockledger.operators.history import (first_per_key, header_table_from_state,
                                            merge_latest_headers)
-from stockledger.sources.tables import define_table_at, table_location
+from stockledger.sources.tables import define_table_at, replace_partitions, table_location
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType,
@@ -38,10 +40,10 @@ def _start(df: DataFrame, checkpoint: str, handler=None, mode: str = "append",
     return writer.start()
 
 
-def _append_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch's rows under ``epoch=<n>``, replacing a replayed epoch."""
-    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+def _quarantine(spark: SparkSession, df: DataFrame, table: str, epoch: int) -> None:
+    """Put one micro-batch's rejected rows in partition ``epoch`` of ``table``; a replayed
+    epoch re-points that partition at the new rows."""
+    replace_partitions(spark, df.withColumn("epoch", F.lit(epoch)), table, "epoch", "quarantine")
 
 
 # A micro-batch with at most this many keys ships them to every task that
@@ -66,11 +68,12 @@ def _unseen(spark: SparkSession, rows: DataFrame, table: str, key: str) -> DataF
 
 
 def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
-                                 checkpoint: str, quarantine_path: str, run_ts=None,
+                                 checkpoint: str, quarantine_table: str, run_ts=None,
                                  available_now: bool = True) -> StreamingQuery:
     """Append each new transaction id's earliest valid feed row to ``table``.
 
-    Per micro-batch: invalid rows go to quarantine (one folder per epoch);
+    Per micro-batch: invalid rows go to the quarantine table (one partition per
+    epoch);
     valid rows are reduced to the earliest (received_at, batch_id, row) per
     id; ids already in the table are dropped (``_unseen``); the rest are
     conformed and appended.  The file source checkpoint skips files already
@@ -79,7 +82,7 @@ def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         flagged = batch.withColumn("__valid", valid_transaction())
-        _append_epoch(flagged.where(~F.col("__valid")).drop("__valid"), quarantine_path, epoch)
+        _quarantine(s, flagged.where(~F.col("__valid")).drop("__valid"), quarantine_table, epoch)
         valid = flagged.where(F.col("__valid")).drop("__valid")
         first = first_per_key(valid, "transaction_id", ["received_at", "batch_id"]).persist()
         conform_transactions(_unseen(s, first, table, "transaction_id"), run_ts) \
@@ -108,18 +111,33 @@ def dedupe_transactions(spark: SparkSession, landing: str, output: str, checkpoi
                   available_now=available_now)
 
 
+def _epoch_folder(root: str, epoch: int) -> str:
+    return f"{root.rstrip('/')}/epoch={epoch}-{uuid.uuid4().hex[:8]}"
+
+
+def _location_if_exists(spark: SparkSession, table: str) -> str | None:
+    if spark.catalog.tableExists(table.replace("`", "")):
+        return table_location(spark, table)
+    return None
+
+
+def _applied(location: str | None, epoch: int) -> bool:
+    """Whether a table location is the folder written for micro-batch ``epoch``."""
+    return bool(location) and location.rstrip("/").rsplit("/", 1)[-1].startswith(
+        f"epoch={epoch}-")
+
+
 def merge_groups(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
                  root: str, epoch: int) -> None:
     """Replace the rows of ``table`` whose keys appear in ``updates`` (NULL keys match).
 
-    The merged result is written to ``<root>/epoch=<n>`` and the table is
-    pointed there.  If the table already points at this epoch's folder the
-    micro-batch was applied before, and nothing is done.
+    The merged result is written to a new folder ``<root>/epoch=<n>-<id>`` and
+    the table is pointed there.  If the table already points at a folder of
+    this epoch the micro-batch was applied before, and nothing is done.
     """
-    location = f"{root.rstrip('/')}/epoch={epoch}"
-    current = table_location(spark, table) if spark.catalog.tableExists(
-        table.replace("`", "")) else None
-    if current and current.rstrip("/").endswith(f"epoch={epoch}"):
+    location = _epoch_folder(root, epoch)
+    current = _location_if_exists(spark, table)
+    if _applied(current, epoch):
         return
     merged = updates
     if current:
@@ -129,7 +147,7 @@ def merge_groups(spark: SparkSession, updates: DataFrame, table: str, keys: list
             c = old[k].eqNullSafe(updates[k])
             cond = c if cond is None else cond & c
         merged = old.join(updates, cond, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(location)
+    merged.write.mode("error").parquet(location)
     define_table_at(spark, table, updates.schema, location)
 
 
@@ -201,21 +219,21 @@ def header_upsert(spark: SparkSession, landing: str, table: str, state_table: st
     Each micro-batch is folded into a per-id state (which remembers the
     ordering key of the chosen row and the first arrival); the header table
     is rewritten from that state.  Folding is max/min per id, so replaying a
-    micro-batch changes nothing.
+    micro-batch changes nothing, and a micro-batch whose header table was
+    already written is skipped.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        state_loc = f"{root.rstrip('/')}/state/epoch={epoch}"
-        current = table_location(s, state_table) if s.catalog.tableExists(
-            state_table.replace("`", "")) else None
-        if current and current.rstrip("/").endswith(f"state/epoch={epoch}"):
+        if _applied(_location_if_exists(s, table), epoch):
             return
+        current = _location_if_exists(s, state_table)
         new_state = _fold_touched(s, s.table(state_table) if current else None, batch)
-        new_state.write.mode("overwrite").parquet(state_loc)
+        state_loc = _epoch_folder(f"{root.rstrip('/')}/state", epoch)
+        new_state.write.mode("error").parquet(state_loc)
         define_table_at(s, state_table, new_state.schema, state_loc)
-        header_loc = f"{root.rstrip('/')}/header/epoch={epoch}"
+        header_loc = _epoch_folder(f"{root.rstrip('/')}/header", epoch)
         header = header_table_from_state(s.table(state_table))
-        header.write.mode("overwrite").parquet(header_loc)
+        header.write.mode("error").parquet(header_loc)
         define_table_at(s, table, header.schema, header_loc)
 
     return _start(read_landing(spark, landing, schemas.HEADER_FEED), checkpoint, handle,

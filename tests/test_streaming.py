@@ -35,7 +35,8 @@ def test_incremental_load_restarts_without_repeats(spark):
     ns = fresh_namespace(spark, "s")
     table = qualified(ns, "txn")
     create_table(spark, table, schemas.INVENTORY_TRANSACTION)
-    landing, ckpt, quarantine = (fresh_path(spark, n) for n in ("land", "ckpt", "q"))
+    landing, ckpt = fresh_path(spark, "land"), fresh_path(spark, "ckpt")
+    quarantine = qualified(ns, "quarantine")
     for rows in (ROUND1, ROUND2, []):
         if rows:
             _land(_feed(spark, rows), landing)
@@ -44,7 +45,7 @@ def test_incremental_load_restarts_without_repeats(spark):
     got = {r.transaction_id: r.quantity for r in spark.table(table).collect()}
     # T1's earliest valid row is the least of the two batch-1 rows; T2 has no quantity.
     assert got == {"T1": 5, "T4": 2}
-    assert spark.read.parquet(quarantine).count() == 3
+    assert spark.table(quarantine).count() == 3
 
 
 def test_dedupe_stream_emits_each_id_once(spark):

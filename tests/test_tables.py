@@ -88,13 +88,14 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small_dir):
 
 def test_export_replaces_only_written_months(spark, small_dir):
     txn = read_table(spark, small_dir, "stock_txn")
-    folder = fresh_path(spark, "export")
-    full = export_fiscal_partitions(txn, folder)
-    assert full.count() == txn.count()
+    table = qualified(fresh_namespace(spark, "t"), "by_month")
+    full = export_fiscal_partitions(spark, txn, table)
+    assert _rows(full) == _rows(txn.withColumn("txn_month", F.date_format(
+        "transaction_date", "yyyy-MM")))
     month = full.select("txn_month").first().txn_month
     month_rows = full.where(F.col("txn_month") == month).count()
     subset = txn.where(F.date_format("transaction_date", "yyyy-MM") == month).limit(1)
-    again = export_fiscal_partitions(subset, folder)
+    again = export_fiscal_partitions(spark, subset, table)
     counts = Counter(r.txn_month for r in again.select("txn_month").collect())
     assert counts[month] == 1
     assert sum(counts.values()) == txn.count() - month_rows + 1

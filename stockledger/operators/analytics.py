@@ -234,21 +234,22 @@ def audit_sample(pairs: DataFrame, stratum: str, fraction: float = 0.01, seed: i
                                             F.lit(buckets - 1)))
     hist = keyed.groupBy(stratum, "__b").agg(F.count(F.lit(1)).alias("__c"))
     wb = Window.partitionBy(stratum).orderBy("__b")
-    hist = (hist.withColumn("__through", F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    upto = wb.rowsBetween(Window.unboundedPreceding, 0)
+    hist = (hist.withColumn("__through", F.sum("__c").over(upto))
             .withColumn("stratum_rows", F.sum("__c").over(Window.partitionBy(stratum)))
             .withColumn("__k", F.ceil(F.col("stratum_rows") * F.lit(fraction)).cast("bigint")))
     cut = (hist.where((F.col("__through") >= F.col("__k"))
                       & (F.col("__through") - F.col("__c") < F.col("__k")))
-           .select(stratum, F.col("__b").alias("__cut"),
+           .select(F.col(stratum).alias("__s"), F.col("__b").alias("__cut"),
                    (F.col("__k") - (F.col("__through") - F.col("__c"))).alias("__need"),
                    "stratum_rows"))
-    counts = hist.select(stratum, "stratum_rows").distinct()
-    tagged = keyed.join(cut, stratum, "left").drop("stratum_rows").join(counts, stratum)
+    tagged = keyed.join(cut, keyed[stratum].eqNullSafe(cut["__s"])).drop("__s")
     whole = tagged.where(F.col("__b") < F.col("__cut"))
     border = tagged.where(F.col("__b") == F.col("__cut"))
     wr = Window.partitionBy(stratum).orderBy("__u", "__id")
-    border = border.withColumn("__r", F.row_number().over(wr)).where(F.col("__r") <= F.col("__need"))
-    cols = [c for c in pairs.columns] + ["stratum_rows"]
+    border = (border.withColumn("__r", F.row_number().over(wr))
+              .where(F.col("__r") <= F.col("__need")))
+    cols = pairs.columns + ["stratum_rows"]
     return whole.select(*cols).unionByName(border.select(*cols))
 
 

@@ -50,11 +50,11 @@ def _session(inv, evs):
 
 def test_audit_sample_draws_exact_counts(spark):
     rows = [("L1", f"T{i}") for i in range(1000)] + [("L2", f"U{i}") for i in range(7)] + \
-        [("L3", "V0"), ("L3", "V0")]
+        [("L3", "V0"), ("L3", "V0"), (None, "W0"), (None, "W1")]
     df = spark.createDataFrame(rows, "location_id string, transaction_id string")
     out = analytics.audit_sample(df, "location_id", 0.05, seed=5).collect()
     counts = Counter(r.location_id for r in out)
-    assert counts == {"L1": 50, "L2": 1, "L3": 1}
+    assert counts == {"L1": 50, "L2": 1, "L3": 1, None: 1}
     assert {r.stratum_rows for r in out if r.location_id == "L1"} == {1000}
     assert len({r.transaction_id for r in out if r.location_id == "L1"}) == 50
 

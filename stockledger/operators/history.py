@@ -20,8 +20,12 @@ def _pick(df: DataFrame, key: str, order: list[str], how: str, extra_aggs=()) ->
     picked = df.groupBy(key).agg(agg.alias("__row"), *extra_aggs)
     offset = len(order)
     extra = [c for c in picked.columns if c not in (key, "__row")]
-    return picked.select(*[F.col(f"__row.k{offset + i}").alias(c) for i, c in enumerate(df.columns)],
-                         *extra)
+    # The key comes from the grouping column itself, so the result keeps the
+    # aggregation's hash partitioning on it and a later join on the key
+    # needs no new shuffle.
+    cols = [F.col(key) if c == key else F.col(f"__row.k{offset + i}").alias(c)
+            for i, c in enumerate(df.columns)]
+    return picked.select(*cols, *extra)
 
 
 def first_per_key(df: DataFrame, key: str, order: list[str], extra_aggs=()) -> DataFrame:

@@ -112,8 +112,9 @@ def item_clusters(items: DataFrame, max_rounds: int = 64) -> DataFrame:
     """SKUs linked, directly or through other SKUs, by a shared UPC.
 
     Connected components by iterated min-label propagation over the bipartite
-    SKU-UPC graph: each round, a UPC takes the least label of its SKUs and a
-    SKU the least label of its UPCs.  Each round is a pair of joins and
+    SKU-UPC graph (no SKU pairs are formed): each round, a UPC takes the least
+    label of its SKUs, a SKU the least label of its UPCs, and then the label
+    of that label (pointer jumping).  Each round is a few joins and
     aggregations; its result is checkpointed so lineage stays short, and the
     loop stops when no label changes (the change count is the only value the
     driver reads).  Every SKU starts labelled by itself.
@@ -127,9 +128,17 @@ def item_clusters(items: DataFrame, max_rounds: int = 64) -> DataFrame:
                      .agg(F.min("label").alias("upc_label")))
         sku_best = (edges.join(upc_label, "upc").groupBy("sku")
                     .agg(F.min("upc_label").alias("best")))
-        new_labels = (labels.join(sku_best, "sku", "left")
-                      .select("sku", F.least("label", F.coalesce("best", "label")).alias("label"),
-                              (F.col("best") < F.col("label")).alias("changed"))
+        step = (labels.join(sku_best, "sku", "left")
+                .select("sku", "label", F.least("label", F.coalesce("best", "label")).alias("l1")))
+        # Pointer jumping: take the label of one's new label too, which halves
+        # long chains each round instead of moving one link per round.  Many
+        # SKUs of a large cluster share one label; that join key is split by
+        # adaptive skew handling on this (streamed) left side.
+        hop = labels.select(F.col("sku").alias("l1"), F.col("label").alias("l2"))
+        jumped = step.join(hop, "l1", "left")
+        best = F.least("l1", F.coalesce("l2", "l1"))
+        new_labels = (jumped.select("sku", best.alias("label"),
+                                    (best < F.col("label")).alias("changed"))
                       .checkpoint(eager=True))
         changes = new_labels.where(F.col("changed")).count()
         labels = new_labels.drop("changed")

@@ -183,3 +183,12 @@ def test_skew_split_join_equals_plain_join(spark):
         want = Counter(tuple(r) for r in fact.join(dim, "k", how).collect())
         got = Counter(tuple(r) for r in skew_split_join(fact, dim, "k", how, 0.1).collect())
         assert got == want, how
+
+
+def test_item_clusters_long_chain(spark):
+    # SKU i and SKU i+1 share UPC i: one chain of 40 SKUs, plus an odd blank row.
+    rows = [(f"S{i:02d}", f"U{i:02d}") for i in range(40)] + \
+        [(f"S{i + 1:02d}", f"U{i:02d}") for i in range(39)] + [(" ", "U00")]
+    got = {r.sku: (r.cluster_id, r.cluster_size) for r in
+           items.item_clusters(spark.createDataFrame(rows, "sku string, upc string")).collect()}
+    assert got == {f"S{i:02d}": ("S00", 40) for i in range(40)}

@@ -72,11 +72,10 @@ def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Append each new transaction id's earliest valid feed row to ``table``.
 
-    Per micro-batch: invalid rows go to the quarantine table (one partition per
-    epoch);
-    valid rows are reduced to the earliest (received_at, batch_id, row) per
-    id; ids already in the table are dropped (``_unseen``); the rest are
-    conformed and appended.  The file source checkpoint skips files already
+    Per micro-batch: invalid rows go to the quarantine table (one partition
+    per epoch); valid rows are reduced to the earliest (received_at, batch_id,
+    row) per id; ids already in the table are dropped (``_unseen``); the rest
+    are conformed and appended.  The file source checkpoint skips files already
     processed, and the anti-join makes a replayed micro-batch a no-op.
     """
     def handle(batch: DataFrame, epoch: int) -> None:

@@ -48,7 +48,7 @@ def _quarantine(spark: SparkSession, df: DataFrame, table: str, epoch: int) -> N
 
 # A micro-batch with at most this many keys ships them to every task that
 # scans the output's keys, so the output is probed in place without a shuffle.
-BROADCAST_KEYS_MAX = 2_000_000
+BROADCAST_KEYS_MAX = 500_000
 
 
 def _unseen(spark: SparkSession, rows: DataFrame, table: str, key: str) -> DataFrame:

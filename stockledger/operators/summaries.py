@@ -200,3 +200,26 @@ def closing_stock_by_period(header_first: DataFrame, txn_first: DataFrame,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (moved.withColumn("closing_quantity", F.sum("net_quantity").over(w).cast("bigint"))
             .withColumn("closing_value", F.sum("net_value").over(w).cast("decimal(32,2)")))
+
+
+def attribution_value_gap(header: DataFrame, txn: DataFrame) -> DataFrame:
+    """Per location and month: value attributed by the header's fiscal period against
+    value attributed by the transaction's own UTC month, and their difference.
+
+    Over the transaction-header pairs (repeats multiply).  Transactions are
+    reduced to one row per (inventory id, month) before meeting the headers.
+    """
+    per_id = (txn.groupBy("inventory_id", utc_month("transaction_date").alias("txn_month"))
+              .agg(F.sum("total_value").alias("v")))
+    pairs = per_id.join(header.select("inventory_id", "location_id", "fiscal_period"),
+                        "inventory_id")
+    by_header = (pairs.groupBy("location_id", F.col("fiscal_period").alias("period"))
+                 .agg(F.sum("v").cast(VALUE_TOTAL).alias("header_value")))
+    by_day = (pairs.groupBy("location_id", F.col("txn_month").alias("period"))
+              .agg(F.sum("v").cast(VALUE_TOTAL).alias("transaction_day_value")))
+    both = by_header.join(by_day, ["location_id", "period"], "full")
+    header_value = F.coalesce("header_value", F.lit(0).cast(VALUE_TOTAL))
+    day_value = F.coalesce("transaction_day_value", F.lit(0).cast(VALUE_TOTAL))
+    return both.select("location_id", "period", header_value.alias("header_value"),
+                       day_value.alias("transaction_day_value"),
+                       (header_value - day_value).cast("decimal(23,2)").alias("difference"))

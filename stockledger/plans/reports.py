@@ -151,3 +151,9 @@ def closing_stock_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.closing_stock_by_period(
         first_loaded_headers(read_table(spark, data_dir, "stock_header")),
         first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))
+
+
+def attribution_value_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header-period value against transaction-month value per location and month."""
+    return summaries.attribution_value_gap(read_table(spark, data_dir, "stock_header"),
+                                           read_table(spark, data_dir, "stock_txn"))

@@ -61,6 +61,7 @@ JOBS = {
     "closing_stock_by_period": reports.closing_stock_by_period_job,
     "header_feed_load_audit": checks.header_feed_load_audit_job,
     "item_master_history": items.item_master_history_job,
+    "attribution_value_gap": reports.attribution_value_gap_job,
 }
 
 

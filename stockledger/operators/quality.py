@@ -252,7 +252,7 @@ def raw_data_key_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         raw = F.col("raw_data")
         keys = F.json_object_keys(raw)
-        stripped = F.trim(raw)
+        stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
         is_object = keys.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
         labels = (F.when(raw.isNull(), F.array(F.lit("#null")))
                   .when(~is_object, F.array(F.lit("#invalid")))

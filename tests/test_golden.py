@@ -97,3 +97,14 @@ def test_stamp_audit_headers_with_txn_and_orphans(spark):
     assert per_header == {"INV-2024-001": 2, "INV-2024-002": 1, "INV-2024-006": 0}
     orphans = {r.transaction_id for r in orphan_rows(t, h, "inventory_id").collect()}
     assert orphans == {"TXN-004", "TXN-005", "TXN-006", "TXN-007"}
+
+
+def test_raw_data_key_profile_odd_payloads(spark):
+    from stockledger.operators.quality import raw_data_key_profile
+
+    # Made-up payloads: valid, padded, repeated key, truncated, array, trailing text, NULL.
+    payloads = ['{"a": 1, "b": 2}', ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"a": 1', '[1, 2]',
+                '{"a": 1} tail', None]
+    df = spark.createDataFrame([(p,) for p in payloads], "raw_data string")
+    got = {(r.json_key, r.row_count) for r in raw_data_key_profile({"t": df}).collect()}
+    assert got == {("a", 3), ("b", 1), ("#invalid", 3), ("#null", 1)}

@@ -192,3 +192,14 @@ def test_item_clusters_long_chain(spark):
     got = {r.sku: (r.cluster_id, r.cluster_size) for r in
            items.item_clusters(spark.createDataFrame(rows, "sku string, upc string")).collect()}
     assert got == {f"S{i:02d}": ("S00", 40) for i in range(40)}
+
+
+def test_skew_split_join_falls_back_when_hot_side_is_large(spark, monkeypatch):
+    from stockledger.operators import joins
+
+    monkeypatch.setattr(joins, "HOT_SIDE_MAX_ROWS", 1)
+    fact = spark.createDataFrame([("HOT", i) for i in range(50)] + [("A", 1)], "k string, v int")
+    dim = spark.createDataFrame([("HOT", "x"), ("HOT", "y"), ("A", "a")], "k string, d string")
+    got = Counter(tuple(r) for r in joins.skew_split_join(fact, dim, "k", "inner", 0.1).collect())
+    assert got == Counter(tuple(r) for r in fact.join(dim, "k").collect())
+    assert sum(got.values()) == 101

@@ -25,20 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_source(spark: SparkSession, path: str, schema: StructType,
-                fmt: str = "parquet") -> DataFrame:
-    """Read any file source under an explicit schema (never inferred)."""
-    return spark.read.format(fmt).schema(schema).load(path)
+def read_source(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Read any file source (Parquet, CSV, JSON, ORC ...) under an explicit schema.
 
+    The schema is never inferred; ``options`` go to the reader (for example
+    ``{"header": "true"}`` for CSV).
+    """
+    return spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
 
-def source_headers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+
+def source_headers(spark: SparkSession, path: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Header source records under the 8-column source schema."""
-    return read_source(spark, path, schemas.SOURCE_HEADER, fmt)
+    return read_source(spark, path, schemas.SOURCE_HEADER, fmt, options)
 
 
-def source_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def source_transactions(spark: SparkSession, path: str, fmt: str = "parquet",
+                        options: dict[str, str] | None = None) -> DataFrame:
     """Transaction source records under the 11-column source schema."""
-    return read_source(spark, path, schemas.SOURCE_TRANSACTION, fmt)
+    return read_source(spark, path, schemas.SOURCE_TRANSACTION, fmt, options)
 
 
 def header_feed(spark: SparkSession, path: str) -> DataFrame:

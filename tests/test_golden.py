@@ -108,3 +108,21 @@ def test_raw_data_key_profile_odd_payloads(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "raw_data string")
     got = {(r.json_key, r.row_count) for r in raw_data_key_profile({"t": df}).collect()}
     assert got == {("a", 3), ("b", 1), ("#invalid", 3), ("#null", 1)}
+
+
+def test_sources_read_csv_and_json_under_declared_schema(spark, tmp_path):
+    from stockledger.sources.feeds import source_headers, source_transactions
+
+    csv = tmp_path / "headers.csv"
+    csv.write_text("inventory_id,location_id,fiscal_period,fiscal_year,fiscal_month,"
+                   "fiscal_quarter,source_system,raw_data\n"
+                   "INV-1,LOC-1,2024-01,2024,1,1,LEGACY,\n"
+                   "INV-2,,2024-02,not a year,2,1,,\n")
+    h = source_headers(spark, str(csv), "csv", {"header": "true"})
+    assert [tuple(r)[:4] for r in h.collect()] == [("INV-1", "LOC-1", "2024-01", 2024),
+                                                  ("INV-2", None, "2024-02", None)]
+    js = tmp_path / "txns.json"
+    js.write_text('{"transaction_id": "T1", "quantity": 3, "unit_price": 2.5, '
+                  '"transaction_date": "2024-01-15T09:00:00Z"}\n')
+    t = conform_transactions(source_transactions(spark, str(js), "json"), T0).first()
+    assert (t.transaction_id, t.quantity, t.total_value) == ("T1", 3, D("7.50"))

@@ -53,7 +53,7 @@ SAMPLE = LENGTH - PERIOD + 1
 SAMPLE_BITS = 40
 CHUNK_BITS = 8
 LONGEST_CHUNK = 4096
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ROUNDS = 3
 
 

@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,11 +287,12 @@ def redact_documents(docs: DataFrame, model: CredentialModel | None = None) -> D
     model = model or train()
 
     @F.pandas_udf("string")
-    def clean(texts):
+    def clean(texts: pd.Series) -> pd.Series:
         held = [text or "" for text in texts]
         found = all_spans(held, model)
-        return texts.where(texts.isna(), [redact(text, base + more) for text, (base, more)
-                                          in zip(held, found, strict=True)])
+        return pd.Series([None if original is None else redact(text, base + more)
+                          for original, text, (base, more)
+                          in zip(texts, held, found, strict=True)], dtype=object)
 
     return docs.withColumn("text", clean("text"))
 

@@ -118,20 +118,30 @@ def iso_year_start(year) -> Column:
     return F.date_sub(jan4, F.weekday(jan4))
 
 
+def retail_445_month(week) -> Column:
+    """4-4-5 period (1 to 12) of an ISO week."""
+    quarter = F.least(F.floor((week - 1) / 13), F.lit(3))
+    return (3 * quarter + F.least(F.floor((week - 13 * quarter - 1) / 4), F.lit(2)) + 1).cast("int")
+
+
+def retail_445_bounds(year, month) -> tuple[Column, Column]:
+    """First and last day of a 4-4-5 period."""
+    year, month = _col(year), _col(month)
+    quarter, place = F.floor((month - 1) / 3), F.pmod(month - 1, F.lit(3))
+    start = F.date_add(iso_year_start(year), (7 * (13 * quarter + 4 * place)).cast("int"))
+    weeks_in_year = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))
+    weeks = (F.when(place < 2, 4).when((month == 12) & (weeks_in_year == 53), 6).otherwise(5))
+    return start, F.date_add(start, (7 * weeks - 1).cast("int"))
+
+
 def retail_445_columns(d) -> list[Column]:
     """The 16 calendar-dimension columns of day ``d`` under the 4-4-5 rules."""
     d = _col(d)
     y, w = iso_week_year(d), iso_week(d)
     q = F.least((((w - 1) / 13).cast("int") + 1), F.lit(4))
-    k = F.least((((w - 13 * (q - 1) - 1) / 4).cast("int") + 1), F.lit(3))
-    m = (3 * (q - 1) + k).cast("int")
-    w0 = 13 * (q - 1) + 4 * (k - 1) + 1
-    weeks_in_year = F.weekofyear(F.make_date(y, F.lit(12), F.lit(28)))
-    period_weeks = (F.when(k < 3, 4)
-                    .when((m == 12) & (weeks_in_year == 53), 6)
-                    .otherwise(5))
-    start = F.date_add(iso_year_start(y), ((w0 - 1) * 7).cast("int"))
-    end = F.date_add(start, (period_weeks * 7 - 1).cast("int"))
+    m = retail_445_month(w)
+    start, end = retail_445_bounds(y, m)
+    w0 = (F.datediff(start, iso_year_start(y)) / 7).cast("int") + 1
     return [
         d.alias("calendar_date"),
         y.alias("fiscal_year"),

@@ -65,6 +65,11 @@ def valid_transaction(quantity="quantity", unit_price="unit_price") -> Column:
     return cond
 
 
+def trimmed(c) -> Column:
+    """Text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(" \t\n\v\f\r"))
+
+
 def normalize_code(c) -> Column:
-    """Trim surrounding spaces and upper-case (SKUs, transaction types)."""
-    return F.upper(F.trim(_col(c)))
+    """Trim surrounding white space and upper-case (SKUs, transaction types)."""
+    return F.upper(trimmed(c))

@@ -8,6 +8,7 @@ pre-aggregated rows, salted partial results, or bounded time chunks.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -92,8 +93,8 @@ def abc_classification(txn_first: DataFrame, a_share: float = 0.80,
                                            .alias("sku_value"))
     positive = ranked_cumulative_sum(per_sku.where(F.col("sku_value") > 0), "sku_value", "sku")
     share = F.col("running_total").cast("double") / F.col("grand_total").cast("double")
-    cls = (F.when(F.col("running_total") <= F.col("grand_total") * F.lit(a_share), "A")
-           .when(F.col("running_total") <= F.col("grand_total") * F.lit(b_share), "B")
+    cls = (F.when(F.col("running_total") <= F.col("grand_total") * F.lit(Decimal(str(a_share))), "A")
+           .when(F.col("running_total") <= F.col("grand_total") * F.lit(Decimal(str(b_share))), "B")
            .otherwise("C"))
     ranked = positive.select("sku", "sku_value", "value_rank", share.alias("cum_share"),
                              cls.alias("abc_class"))

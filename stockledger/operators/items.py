@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stockledger.functions.numeric import safe_to_decimal, strip_non_numeric
-from stockledger.functions.rules import normalize_code
+from stockledger.functions.rules import normalize_code, trimmed
+from stockledger.operators.graph import connected_components
 from stockledger.operators.history import version_history
 from stockledger.schemas import ITEM_NUMERIC_COLUMNS
 
@@ -88,7 +89,7 @@ def item_price_changes(items: DataFrame) -> DataFrame:
 
 
 def _sku_upc_pairs(items: DataFrame) -> DataFrame:
-    return (items.select(normalize_code("sku").alias("sku"), F.trim("upc").alias("upc"))
+    return (items.select(normalize_code("sku").alias("sku"), trimmed("upc").alias("upc"))
             .where((F.col("sku") != "") & (F.col("upc") != ""))
             .distinct())
 
@@ -108,47 +109,25 @@ def sku_upc_conflicts(items: DataFrame) -> DataFrame:
     return side("sku_many_upc", "sku", "upc").unionByName(side("upc_many_sku", "upc", "sku"))
 
 
-def item_clusters(items: DataFrame, max_rounds: int = 64) -> DataFrame:
+def item_clusters(items: DataFrame) -> DataFrame:
     """SKUs linked, directly or through other SKUs, by a shared UPC.
 
-    Connected components by iterated min-label propagation over the bipartite
-    SKU-UPC graph (no SKU pairs are formed): each round, a UPC takes the least
-    label of its SKUs, a SKU the least label of its UPCs, and then the label
-    of that label (pointer jumping).  Each round is a few joins and
-    aggregations; its result is checkpointed so lineage stays short, and the
-    loop stops when no label changes (the change count is the only value the
-    driver reads).  Every SKU starts labelled by itself.
+    Connected components of the graph whose nodes are SKUs and UPCs, so that no
+    pairs of SKUs are formed.  A cluster is named by its least SKU; a SKU without
+    a UPC is a cluster of its own.
     """
     skus = (items.select(normalize_code("sku").alias("sku")).where(F.col("sku") != "")
             .distinct())
-    edges = _sku_upc_pairs(items)
-    labels = skus.withColumn("label", F.col("sku")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        upc_label = (edges.join(labels, "sku").groupBy("upc")
-                     .agg(F.min("label").alias("upc_label")))
-        sku_best = (edges.join(upc_label, "upc").groupBy("sku")
-                    .agg(F.min("upc_label").alias("best")))
-        step = (labels.join(sku_best, "sku", "left")
-                .select("sku", "label", F.least("label", F.coalesce("best", "label")).alias("l1")))
-        # Pointer jumping: take the label of one's new label too, which halves
-        # long chains each round instead of moving one link per round.  Many
-        # SKUs of a large cluster share one label; that join key is split by
-        # adaptive skew handling on this (streamed) left side.
-        hop = labels.select(F.col("sku").alias("l1"), F.col("label").alias("l2"))
-        jumped = step.join(hop, "l1", "left")
-        best = F.least("l1", F.coalesce("l2", "l1"))
-        new_labels = (jumped.select("sku", best.alias("label"),
-                                    (best < F.col("label")).alias("changed"))
-                      .checkpoint(eager=True))
-        changes = new_labels.where(F.col("changed")).count()
-        labels = new_labels.drop("changed")
-        if changes == 0:
-            break
-    else:
-        raise RuntimeError(f"item clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("sku", F.col("label").alias("cluster_id"), "cluster_size"))
+    links = _sku_upc_pairs(items).select(F.concat(F.lit("s"), "sku").alias("sku_node"),
+                                         F.concat(F.lit("u"), "upc").alias("upc_node"))
+    parts = (connected_components(links, "sku_node", "upc_node")
+             .where(F.col("node").startswith("s"))
+             .select(F.expr("substr(node, 2)").alias("sku"), "component"))
+    named = parts.groupBy("component").agg(F.min("sku").alias("cluster_id"),
+                                           F.count(F.lit(1)).alias("cluster_size"))
+    return (skus.join(parts.join(named, "component"), "sku", "left")
+            .select("sku", F.coalesce("cluster_id", "sku").alias("cluster_id"),
+                    F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")))
 
 
 # Item values whose change makes a new version of an item record.

@@ -20,6 +20,8 @@ from stockledger.functions.dates import utc_date
 HOT_KEY_SHARE = 0.01
 # The dimension rows of the hot keys are broadcast only up to this many rows.
 HOT_SIDE_MAX_ROWS = 1_000_000
+# Partitions that the fact rows of a hot key are dealt over beyond that.
+SALTS = 64
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
@@ -38,20 +40,30 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner
 
     Rows of hot keys (each at least ``share`` of the fact) are joined to a
     broadcast of the dimension rows of those keys, once that slice is
-    counted and found small; all other rows take an ordinary shuffled join
-    (where adaptive skew handling still applies).  The result equals
+    counted and found small, else their fact rows are dealt over ``SALTS``
+    partitions that each hold those dimension rows.  All other rows take an
+    ordinary shuffled join (where adaptive skew handling still applies); rows
+    without a key match nothing and go around it.  The result equals
     ``fact.join(dim, key, how)`` for inner and left joins.
     """
+    keyed = fact.where(F.col(key).isNotNull())
     hot = hot_keys(fact, key, share)
-    if not hot:
-        return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    if hot_dim.count() > HOT_SIDE_MAX_ROWS:
-        return fact.join(dim, key, how)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    joined = keyed.where(~is_hot).join(dim.where(~is_hot), key, how)
+    if hot:
+        hot_fact, hot_dim = keyed.where(is_hot), dim.where(is_hot)
+        if hot_dim.count() <= HOT_SIDE_MAX_ROWS:
+            hot_part = hot_fact.join(F.broadcast(hot_dim), key, how)
+        else:
+            salt = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+            every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+            hot_part = (hot_fact.withColumn("__salt", salt)
+                        .join(hot_dim.withColumn("__salt", every_salt),
+                              [key, "__salt"], how).drop("__salt"))
+        joined = joined.unionByName(hot_part)
+    if how == "inner":
+        return joined
+    return joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def txn_with_header(txn: DataFrame, header: DataFrame) -> DataFrame:

@@ -252,8 +252,11 @@ def raw_data_key_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         raw = F.col("raw_data")
         keys = F.json_object_keys(raw)
-        stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
-        is_object = keys.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+        # As the only element of an array, the payload can have nothing behind it.
+        alone = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>",
+                            {"allowSingleQuotes": "false"})
+        is_object = (keys.isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+                     & F.regexp_replace(raw, r"^\s+", "").startswith("{"))
         labels = (F.when(raw.isNull(), F.array(F.lit("#null")))
                   .when(~is_object, F.array(F.lit("#invalid")))
                   .otherwise(F.array_distinct(keys)))

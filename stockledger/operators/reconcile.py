@@ -12,11 +12,16 @@ through hashes, and no id's rows are collected into one place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import TimestampType
 
 ROW_FACT = "#row"
 
 
 def _facts(df: DataFrame, key: str, columns: list[str], side: int) -> DataFrame:
+    # Text of a timestamp depends on the session's time zone; its microseconds don't.
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
+    df = df.select(key, *[F.unix_micros(c).alias(c) if c in times else F.col(c)
+                          for c in columns])
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
                       F.col(c).isNull().alias("is_null"))
              for c in columns]

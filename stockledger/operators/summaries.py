@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from stockledger.functions.dates import utc_date, utc_month
+from stockledger.functions.dates import (iso_week, iso_week_year, retail_445_bounds,
+                                         retail_445_month, utc_date, utc_month)
 from stockledger.functions.numeric import decimal_mean
 from stockledger.functions.rules import normalize_code
 from stockledger.operators.calendar import (DEFAULT_END, DEFAULT_START, calendar_445,
@@ -176,30 +177,43 @@ def inventory_value_by_category(txn: DataFrame, items: DataFrame) -> DataFrame:
                  F.sum("v").cast(VALUE_TOTAL).alias("total_value")))
 
 
-def closing_stock_by_period(header_first: DataFrame, txn_first: DataFrame,
-                            start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def closing_stock_by_period(header_first: DataFrame, txn_first: DataFrame) -> DataFrame:
     """Per location, SKU and 4-4-5 period: the period's net movement and the closing
     position (quantity and value) at its end.
 
-    Transactions are reduced to one row per (inventory id, SKU, day) before the
-    day is mapped to its period through the broadcast calendar, so the
-    running window per (location, SKU) holds one row per period.
+    A period without movement between two others has a row with the position
+    carried over.  Transactions are reduced to one row per (inventory id, SKU,
+    period) before they meet the headers, so the running window per (location,
+    SKU) holds one row per period.  The period follows from the day itself,
+    whatever its year.
     """
-    cal = calendar_side(calendar_445(txn_first.sparkSession, start, end)
-                        .select("calendar_date", *PERIOD_KEYS, "fiscal_period_end_date"),
-                        calendar_days(start, end))
-    per_day = (txn_first.groupBy("inventory_id", "sku",
-                                 utc_date("transaction_date").alias("calendar_date"))
-               .agg(F.sum("quantity").alias("q"), F.sum("total_value").alias("v")))
-    moved = (per_day.join(cal, "calendar_date")
-             .join(header_first.select("inventory_id", "location_id"), "inventory_id")
-             .groupBy("location_id", "sku", *PERIOD_KEYS, "fiscal_period_end_date")
-             .agg(F.sum("q").cast("bigint").alias("net_quantity"),
-                  F.sum("v").cast(VALUE_TOTAL).alias("net_value")))
-    w = (Window.partitionBy("location_id", "sku").orderBy(*PERIOD_KEYS)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (moved.withColumn("closing_quantity", F.sum("net_quantity").over(w).cast("bigint"))
-            .withColumn("closing_value", F.sum("net_value").over(w).cast("decimal(32,2)")))
+    day = utc_date("transaction_date")
+    period = 12 * iso_week_year(day) + retail_445_month(iso_week(day)) - 1
+    per_period = (txn_first.where(F.col("transaction_date").isNotNull())
+                  .groupBy("inventory_id", "sku", period.alias("period"))
+                  .agg(F.sum("quantity").alias("q"), F.sum("total_value").alias("v")))
+    moved = (per_period.join(header_first.select("inventory_id", "location_id"), "inventory_id")
+             .groupBy("location_id", "sku", "period")
+             .agg(F.sum("q").cast("bigint").alias("q"), F.sum("v").cast(VALUE_TOTAL).alias("v")))
+    order = Window.partitionBy("location_id", "sku").orderBy("period")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.coalesce(F.lead("period").over(order), F.col("period") + 1)
+    positions = moved.select(
+        "location_id", "sku", "period", "q", "v", F.sum("q").over(so_far).alias("closing_q"),
+        F.sum("v").over(so_far).alias("closing_v"),
+        F.sequence("period", following - 1).alias("periods"))
+    every = positions.withColumn("at", F.explode("periods"))
+    moving = F.col("at") == F.col("period")
+    year, month = F.floor(F.col("at") / 12).cast("int"), F.pmod("at", F.lit(12)) + 1
+    return every.select(
+        "location_id", "sku", year.alias("fiscal_year"),
+        F.floor((month + 2) / 3).cast("int").alias("fiscal_quarter"),
+        month.cast("int").alias("fiscal_month"),
+        retail_445_bounds(year, month)[1].alias("fiscal_period_end_date"),
+        F.when(moving, F.col("q")).otherwise(0).cast("bigint").alias("net_quantity"),
+        F.when(moving, F.col("v")).otherwise(0).cast(VALUE_TOTAL).alias("net_value"),
+        F.col("closing_q").cast("bigint").alias("closing_quantity"),
+        F.col("closing_v").cast("decimal(32,2)").alias("closing_value"))
 
 
 def attribution_value_gap(header: DataFrame, txn: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from stockledger import schemas
-from stockledger.operators.calendar import (as_date, calendar_for_transactions, calendar_profile,
+from stockledger.operators.calendar import (DEFAULT_END, DEFAULT_START, as_date, calendar_for_transactions, calendar_profile,
                                             date_spine, transaction_day_bounds, with_gregorian,
                                             with_retail_445)
 from stockledger.plans import DEFAULT_RUN_TS
@@ -37,7 +37,7 @@ def calendar_refresh(spark: SparkSession, start, end, namespace: str, run_ts=Non
     The write is observed, so the generated-day count comes from the write
     itself; the profile is read back from the written table.
     """
-    table = qualified(namespace, "calendar_dim")
+    table = qualified(namespace, "calendar_dim", catalog)
     create_table(spark, table, schemas.CALENDAR_DIM)
     days = date_spine(spark, start, end)
     calendar = with_gregorian(days) if rules == "gregorian" else with_retail_445(days)
@@ -63,6 +63,7 @@ def calendar_refresh_job(spark: SparkSession, data_dir: str, start=None, end=Non
     """
     if start is None or end is None:
         bounds = transaction_day_bounds(read_table(spark, data_dir, "stock_txn"), start, end).first()
-        start, end = bounds["start"], bounds["end"]
+        # A table without days gets the default range.
+        start, end = bounds["start"] or DEFAULT_START, bounds["end"] or DEFAULT_END
     return calendar_refresh(spark, as_date(start), as_date(end),
                             fresh_namespace(spark, "calendar"), DEFAULT_RUN_TS)

@@ -69,22 +69,22 @@ def inventory_load(spark: SparkSession, headers_src: DataFrame, txns_src: DataFr
         obs[name] = Observation(f"{name}_batch")
         observed = df.observe(obs[name], F.count_if(F.size("broken_rules") == 0).alias("valid"),
                               F.count_if(F.size("broken_rules") > 0).alias("rejected"))
-        table = qualified(namespace, f"{name}_batch")
+        table = qualified(namespace, f"{name}_batch", catalog)
         save_new_table(spark, observed, table)
         staged[name] = spark.table(table)
-    header_table = qualified(namespace, "inventory_header")
-    txn_table = qualified(namespace, "inventory_transaction")
+    header_table = qualified(namespace, "inventory_header", catalog)
+    txn_table = qualified(namespace, "inventory_transaction", catalog)
     for name, table, schema in (("header", header_table, schemas.INVENTORY_HEADER),
                                 ("transaction", txn_table, schemas.INVENTORY_TRANSACTION)):
         create_table(spark, table, schema)
         batch = staged[name]
         append_table(spark, batch.where(F.size("broken_rules") == 0).drop("broken_rules"), table)
         append_table(spark, batch.where(F.size("broken_rules") > 0),
-                     qualified(namespace, f"{name}_quarantine"))
+                     qualified(namespace, f"{name}_quarantine", catalog))
     headers, txns = spark.table(header_table), spark.table(txn_table)
-    save_new_table(spark, quality.quality_report(txns), qualified(namespace, "quality_report"))
+    save_new_table(spark, quality.quality_report(txns), qualified(namespace, "quality_report", catalog))
     save_new_table(spark, summaries.fiscal_summary(headers, txns),
-                   qualified(namespace, "fiscal_summary"))
+                   qualified(namespace, "fiscal_summary", catalog))
     written = sum(int(o.get["valid"]) for o in obs.values())
     rejected = sum(int(o.get["rejected"]) for o in obs.values())
     counts = quality.row_counts({"h": headers, "t": txns}).agg(F.sum("row_count").alias("n"))

@@ -19,7 +19,7 @@ h1 AS (
     FROM stock_header WHERE inventory_id IS NOT NULL) WHERE rn = 1),
 days AS (
   SELECT CAST(d AS DATE) AS calendar_date
-  FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) g(d)),
+  FROM generate_series(TIMESTAMP '1960-01-01', TIMESTAMP '2110-12-31', INTERVAL 1 DAY) g(d)),
 iso AS (
   SELECT calendar_date, CAST(isoyear(calendar_date) AS INT) AS y,
          CAST(weekofyear(calendar_date) AS INT) AS w FROM days),
@@ -41,9 +41,19 @@ moved AS (
          CAST(SUM(t1.total_value) AS DECIMAL(22,2)) AS net_value
   FROM t1 JOIN cal c ON CAST(timezone('UTC', t1.transaction_date) AS DATE) = c.calendar_date
           JOIN h1 ON t1.inventory_id = h1.inventory_id
-  GROUP BY 1, 2, 3, 4, 5, 6)
+  GROUP BY 1, 2, 3, 4, 5, 6),
+periods AS (SELECT DISTINCT fiscal_year, fiscal_quarter, fiscal_month, fiscal_period_end_date FROM cal),
+spans AS (
+  SELECT location_id, sku, min(fiscal_period_end_date) AS a, max(fiscal_period_end_date) AS b
+  FROM moved GROUP BY ALL),
+filled AS (
+  SELECT s.location_id, s.sku, p.*, coalesce(m.net_quantity, 0) AS net_quantity,
+         CAST(coalesce(m.net_value, 0) AS DECIMAL(22,2)) AS net_value
+  FROM spans s JOIN periods p ON p.fiscal_period_end_date BETWEEN s.a AND s.b
+  LEFT JOIN moved m ON m.location_id IS NOT DISTINCT FROM s.location_id
+    AND m.sku IS NOT DISTINCT FROM s.sku AND m.fiscal_period_end_date = p.fiscal_period_end_date)
 SELECT *, CAST(SUM(net_quantity) OVER w AS BIGINT) AS closing_quantity,
        CAST(SUM(net_value) OVER w AS DECIMAL(32,2)) AS closing_value
-FROM moved
+FROM filled
 WINDOW w AS (PARTITION BY location_id, sku ORDER BY fiscal_year, fiscal_quarter, fiscal_month
              ROWS UNBOUNDED PRECEDING)

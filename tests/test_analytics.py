@@ -186,15 +186,15 @@ def test_skew_split_join_equals_plain_join(spark):
 
 
 def test_item_clusters_long_chain(spark):
-    # SKU i and SKU i+1 share UPC i: one chain of 40 SKUs, plus an odd blank row.
-    rows = [(f"S{i:02d}", f"U{i:02d}") for i in range(40)] + \
-        [(f"S{i + 1:02d}", f"U{i:02d}") for i in range(39)] + [(" ", "U00")]
+    # SKU i and SKU i+1 share UPC i: one chain of 200 SKUs, plus an odd blank row.
+    rows = [(f"S{i:03d}", f"U{i:03d}") for i in range(200)] + \
+        [(f"S{i + 1:03d}", f"U{i:03d}") for i in range(199)] + [(" ", "U000")]
     got = {r.sku: (r.cluster_id, r.cluster_size) for r in
            items.item_clusters(spark.createDataFrame(rows, "sku string, upc string")).collect()}
-    assert got == {f"S{i:02d}": ("S00", 40) for i in range(40)}
+    assert got == {f"S{i:03d}": ("S000", 200) for i in range(200)}
 
 
-def test_skew_split_join_falls_back_when_hot_side_is_large(spark, monkeypatch):
+def test_skew_split_join_deals_out_a_hot_key_with_many_dimension_rows(spark, monkeypatch):
     from stockledger.operators import joins
 
     monkeypatch.setattr(joins, "HOT_SIDE_MAX_ROWS", 1)

@@ -9,6 +9,7 @@ previous version are left where they are.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
@@ -108,21 +109,22 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, name_hint: str
 def define_table_at(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
     """Point ``table`` at ``location`` with ``schema``, changing only catalog entries.
 
-    An external table is re-created over the new location (dropping it keeps
-    its files).  A managed table owns its files, so it is only re-pointed with
-    ``ALTER TABLE ... SET LOCATION`` and only when its columns stay the same;
-    a schema change on a managed table is refused rather than deleting data.
+    A table whose columns stay the same is re-pointed in one step, so a stop at
+    any moment leaves either its old or its new rows.  With other columns the
+    table is defined anew: an external one is dropped, which keeps its files; a
+    managed one, which owns its files, is renamed and stays beside the new one.
     """
     if spark.catalog.tableExists(_name(table)):
-        if spark.catalog.getTable(_name(table)).tableType == "MANAGED":
-            current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
-            if current != [(f.name, f.dataType) for f in schema.fields]:
-                raise ValueError(f"{table} is a managed table; replacing its schema would "
-                                 "delete its files. Use an external table.")
+        current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
+        if current == [(f.name, f.dataType) for f in schema.fields]:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             spark.catalog.refreshTable(_name(table))
             return
-        spark.sql(f"DROP TABLE {table}")
+        if spark.catalog.getTable(_name(table)).tableType == "MANAGED":
+            old = f"{_name(table)}_replaced_{uuid.uuid4().hex[:8]}"
+            spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        else:
+            spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({ddl_columns(schema)}) USING parquet LOCATION '{location}'")
 
 
@@ -253,9 +255,9 @@ def deploy_inventory_objects(spark: SparkSession, header_schema: StructType,
     or REPLACED (view or function redefined).  Safe to run again.
     """
     results = []
+    prefix, within = (f"`{catalog}`.", f"{catalog}.") if catalog else ("", "")
     for ns in (inventory_schema, masterdata_schema):
-        existed = spark.catalog.databaseExists(ns)
-        prefix = f"`{catalog}`." if catalog else ""
+        existed = spark.catalog.databaseExists(f"{within}{ns}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}`{ns}`")
         results.append((ns, "SCHEMA", "EXISTS" if existed else "CREATED"))
     created = create_inventory_tables(spark, inventory_schema, header_schema, txn_schema,
@@ -264,12 +266,13 @@ def deploy_inventory_objects(spark: SparkSession, header_schema: StructType,
         results.append((f"{inventory_schema}.{name}", "TABLE",
                         "CREATED" if was_created else "EXISTS"))
     views = ["v_inventory_txn_header", "v_inventory_txn_calendar"]
-    view_existed = {v: spark.catalog.tableExists(f"{inventory_schema}.{v}") for v in views}
+    view_existed = {v: spark.catalog.tableExists(f"{within}{inventory_schema}.{v}") for v in views}
     publish_views(spark, inventory_schema, catalog)
     for v in views:
         results.append((f"{inventory_schema}.{v}", "VIEW",
                         "REPLACED" if view_existed[v] else "CREATED"))
-    fn_existed = spark.catalog.functionExists(f"{masterdata_schema}.safe_to_decimal")
+    fn_existed = spark.catalog.functionExists(
+        f"{within}{masterdata_schema}.safe_to_decimal")
     register_safe_to_decimal(spark, masterdata_schema, catalog)
     results.append((f"{masterdata_schema}.safe_to_decimal", "FUNCTION",
                     "REPLACED" if fn_existed else "CREATED"))

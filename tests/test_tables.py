@@ -123,18 +123,17 @@ def test_quality_report_on_empty_table_gives_zeros(spark):
     assert got == {"Missing UPC": 0, "Negative Quantity": 0, "Zero Price": 0}
 
 
-def test_restore_refuses_schema_change_on_managed_table(spark, small_dir):
-    import pytest
-
+def test_restore_changes_the_columns_of_a_managed_table(spark, small_dir):
     ns = fresh_namespace(spark, "t")
     table = qualified(ns, "managed")
     spark.createDataFrame([(1, "a")], "id int, v string").write.saveAsTable(table)
     folder = fresh_path(spark, "snap")
     snapshots.snapshot(spark, spark.table(table), folder)
     append_table(spark, spark.createDataFrame([(2, "b", 3)], "id int, v string, w int"), table)
-    with pytest.raises(ValueError):
-        snapshots.restore(spark, folder, table)
-    assert spark.table(table).count() == 2
+    snapshots.restore(spark, folder, table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, "a")]
+    others = {t.name for t in spark.catalog.listTables(ns)} - {"managed"}
+    assert [spark.table(f"{ns}.{name}").count() for name in others] == [2]
 
 
 def test_scan_and_overwrite_table(spark):

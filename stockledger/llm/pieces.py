@@ -30,7 +30,7 @@ from stockledger.llm.token_ids import vocabulary_path
 
 SPACE = "▁"  # stands for a space inside pieces
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MAX_WORDS = 400_000
+MAX_WORDS = 300_000
 
 
 class PieceEncoder(dict):

@@ -31,7 +31,7 @@ from stockledger.operators.graph import connected_components
 
 SEED = 42
 FAN_OUT = 8
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 500_000
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:

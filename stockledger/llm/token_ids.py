@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 # is left out, for it starts contractions.
 PARTS = regex.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
 
 
 class NotAlone(Exception):

@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm.tables import map_columns, read_table, stored, utf8
@@ -176,14 +176,16 @@ def near_links(codes: DataFrame, distance: int, most_together: int = 20_000) ->
     Where more than ``most_together`` codes meet, they meet again on more equal bits, so
     that no task holds a group of unbounded size.
     """
-    def meet(df: DataFrame, masks: list[int]) -> DataFrame:
-        mask = F.explode(F.array(*[F.lit(signed(m)) for m in masks]))
-        return df.select("code", mask.alias("mask")).select(
+    def meet(df: DataFrame, masks: Column) -> DataFrame:
+        return df.select("code", F.explode(masks).alias("mask")).select(
             "code", "mask", F.xxhash64("mask", F.col("code").bitwiseAND(F.col("mask")))
             .alias("place"))
 
+    def literals(masks: list[int]) -> Column:
+        return F.array(*[F.lit(signed(mask)) for mask in masks])
+
     masks, links = meeting_masks(distance), None
-    met = meet(codes, masks)
+    met = meet(codes, literals(masks))
     while True:
         crowded = met.groupBy("place").count().where(F.col("count") > most_together)
         crowded = stored(crowded.select("place"), "crowded")
@@ -197,11 +199,9 @@ def near_links(codes: DataFrame, distance: int, most_together: int = 20_000) ->
             return links
         again = met.join(crowded, "place", "left_semi")
         finer = {mask: narrower(mask, distance) for mask in masks}
-        met = None
-        for mask, more in finer.items():
-            part = meet(again.where(F.col("mask") == signed(mask)), more)
-            met = part if met is None else met.unionByName(part)
-        met = stored(met, "meeting")
+        choices = F.create_map(*[part for mask, more in finer.items()
+                                 for part in (F.lit(signed(mask)), literals(more))])
+        met = stored(meet(again, choices[F.col("mask")]), "meeting")
         masks = sorted({m for more in finer.values() for m in more})
 
 

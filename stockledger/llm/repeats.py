@@ -54,6 +54,7 @@ SAMPLE_BITS = 40
 CHUNK_BITS = 8
 LONGEST_CHUNK = 4096
 BLOCK_BYTES = 8 << 20
+KEYS_AT_ONCE = 1 << 15  # their working arrays fit a core's cache
 ROUNDS = 3
 
 
@@ -62,13 +63,16 @@ ROUNDS = 3
 def keys_at(text: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit key of the ``length`` bytes (8 or more) from each of ``places``."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    keys = np.full(len(places), length, np.uint64)
-    for step in [*range(0, length - 8, 8), length - 8]:
-        keys ^= words[places + step]
-        keys *= np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    keys *= np.uint64(0xBF58476D1CE4E5B9)
-    return keys ^ (keys >> np.uint64(32))
+    every = np.full(len(places), length, np.uint64)
+    for first in range(0, len(places), KEYS_AT_ONCE):
+        keys, own = every[first:first + KEYS_AT_ONCE], places[first:first + KEYS_AT_ONCE]
+        for step in [*range(0, length - 8, 8), length - 8]:
+            keys ^= words[own + step]
+            keys *= np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(29)
+        keys *= np.uint64(0xBF58476D1CE4E5B9)
+        keys ^= keys >> np.uint64(32)
+    return every
 
 
 class Block:
@@ -113,7 +117,7 @@ class Block:
         marks = places[keys_at(self.text, places, 16) >> np.uint64(64 - CHUNK_BITS) == 0]
         if len(marks) < 2:
             return np.zeros((0, 2), np.int64)
-        order = np.cumsum(self.open)
+        order = np.cumsum(self.open, dtype=np.int32)
         starts, ends = marks[:-1], marks[1:]
         whole = (order[ends] - order[starts] == ends - starts) & (ends - starts <= LONGEST_CHUNK)
         same = (np.searchsorted(self.ends, starts, "right")
@@ -128,7 +132,8 @@ class Block:
             change = np.zeros(len(self.open) + 1, np.int32)
             change[hits + 1] -= 1
             np.add.at(change, np.maximum(hits - PERIOD + 1, own), 1)
-            self.open = (np.cumsum(change[:-1]) > 0) & self.places_with(LENGTH)
+            covered = np.cumsum(change[:-1], dtype=np.int32) > 0
+            self.open = covered & self.places_with(LENGTH)
         elif turn == 1:
             for start, end in self.chunks[hits].tolist():
                 self.repeated[start:end] = True
@@ -167,10 +172,11 @@ def replay(text: bytes, sizes: np.ndarray, answers: list[dict],
     for turn in range(ROUNDS):
         items, keys = block.items(turn)
         order = np.argsort(keys, kind="stable")
+        keys = keys[order]
         first = np.ones(len(keys), bool)
-        first[1:] = keys[order][1:] != keys[order][:-1]
+        first[1:] = keys[1:] != keys[:-1]
         if turn == done:
-            return block, keys[order][first]
+            return block, keys[first]
         bits = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"])
                 for a in sorted(answers, key=lambda a: a["bucket"]) if a["turn"] == turn]
         found = np.ones(len(keys), bool)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -24,6 +24,11 @@ INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 MAX_WORDS = 300_000
 
 
+def packed(ids: list[int]) -> bytes:
+    """``ids`` as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class NotAlone(Exception):
     """A piece next to more than one white space, whose ids depend on its surroundings."""
 
@@ -68,20 +73,21 @@ class TextEncoder:
         # without them joins a single space to the word behind it.
         self.word_ends = bool(rules["model"].get("end_of_word_suffix"))
         self.letters = byte_letters()
+        self.tokenize = self.tokenizer.model.tokenize
         self.first = WordIds(self, "")
         self.rest = self.first if self.word_ends else WordIds(self, " ")
 
     def direct(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def part_ids(self, part: str) -> bytes:
         """Ids of one part as :data:`PARTS` cuts them, perhaps behind a space."""
         if part == "\n" and self.word_ends:
             return b""
-        written = (part.lower() if self.word_ends else part).encode().decode("latin-1")
-        tokens = self.tokenizer.model.tokenize(written.translate(self.letters))
-        return np.array([token.id for token in tokens], "<u4").tobytes()
+        written = part.lower() if self.word_ends else part
+        if not (written.isascii() and written.isalpha()):
+            written = written.encode().decode("latin-1").translate(self.letters)
+        return packed([token.id for token in self.tokenize(written)])
 
     def piece_ids(self, piece: str, before: str) -> bytes:
         parts = PARTS.findall(piece)

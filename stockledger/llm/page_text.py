@@ -2,8 +2,9 @@
 
 A tag path is the chain of elements from the page's root down to a piece of text.  What
 belongs to the frame of a page (menus, headers, footers, side bars, notices, adverts, forms,
-scripts, reader comments) is left out by element name, class, id or role.  For the other
-paths, text length and punctuation per piece are aggregated, smoothed over neighbouring paths
+scripts, reader comments) is left out by element name, class, id or role, unless the page's
+content lies in an element of that name, as it does in a wrapper called "has-sidebar".  For the
+other paths, text length and punctuation per piece are aggregated, smoothed over neighbouring paths
 and fused into one score; paths above a threshold hold content.  The main text is everything
 in the region those paths point to, short paragraphs and headings included.
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,10 @@ INLINE = frozenset(
     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 # Elements that never belong to the main text.
 FRAME = frozenset(
-    "head nav footer aside form script style noscript template button select option input "
+    "head nav footer aside script style noscript template button select option input "
     "textarea iframe object svg canvas dialog menu".split())
+# What a page's head can hold; any other element ends it.
+HEAD = frozenset("head title base link meta style script noscript template".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog "
                         "alert menu menubar".split())
 # Words of a class or id that name a part of the frame.
@@ -45,41 +49,48 @@ REGIONS = ("article", "main")
 OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
             "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 LISTS = frozenset("ul ol dl table".split())
+Names = tuple[frozenset[str], ...]
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
 
 
-def is_frame(tag: str, attributes: list[tuple[str, str | None]], in_region: bool) -> bool:
-    """Whether an element belongs to the page's frame; the header of an article doesn't."""
-    if tag in FRAME or tag == "header" and not in_region:
-        return True
+def frame_words(name: str) -> set[str]:
+    return FRAME_WORDS.intersection(re.split(r"[\W_]+", name))
+
+
+def frame_names(tag: str, attributes: list[tuple[str, str | None]],
+                in_region: bool) -> frozenset[str]:
+    """What suggests that an element belongs to the page's frame: its classes and ids with a
+    frame word, without digits, and kinds of element in angle brackets."""
     if tag in ("html", "body", *REGIONS) and not in_region:
-        return False
+        return frozenset()
+    names = {f"<{tag}>"} if tag == "form" or tag == "header" and not in_region else set()
     for name, value in attributes:
-        if name == "role" and (value or "").lower() in FRAME_ROLES:
-            return True
-        if name in ("class", "id") and value:
-            words = set(re.split(r"[\W_]+", value.lower()))
-            if words & (FRAME_WORDS - {"header"} if in_region else FRAME_WORDS):
-                return True
-        if name in ("hidden",) or name == "aria-hidden" and value == "true":
-            return True
-    return False
+        value = (value or "").lower()
+        if name == "role" and value in FRAME_ROLES:
+            names.add(f"<{value}>")
+        elif name in ("class", "id"):
+            names.update(re.sub("[0-9]+", "", part) for part in value.split()
+                         if frame_words(part) - ({"header"} if in_region else set()))
+        elif name == "hidden" or name == "aria-hidden" and value == "true":
+            names.add("<hidden>")
+    return frozenset(names)
 
 
 class PageReader(HTMLParser):
-    """Collects the blocks of text outside the page's frame, each with its tag path."""
+    """Collects the blocks of text, each with its tag path.  A block's text is in pieces, each
+    with the frame names of the elements around it, the outermost first."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element, whether it is in the frame
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.parts: list[str] = []
+        # Element, the frame names around its text; None if that never belongs to the main text.
+        self.open: list[tuple[str, Names | None]] = []
+        self.blocks: list[tuple[tuple[str, ...], list[tuple[str, Names]]]] = []
+        self.parts: list[tuple[str, Names]] = []
         self.path: tuple[str, ...] = ()
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((self.path, text))
+        if any(text.strip() for text, _ in self.parts):
+            self.blocks.append((self.path, self.parts))
         self.parts = []
 
     def close_open(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
@@ -96,19 +107,24 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
-            self.parts.append("\n")
+            self.handle_data("\n")
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
             return
+        if tag not in HEAD:
+            self.close_open(("head",), frozenset({"body"}))
         if tag not in INLINE:
             self.close_open(("p",), LISTS | {"td", "div", "article", "section", "button"})
             if tag in OWN_KIND:
                 self.close_open(OWN_KIND[tag], LISTS)
             self.end_block()
-        framed = bool(self.open) and self.open[-1][1]
-        in_region = any(name in REGIONS for name, _ in self.open)
-        self.open.append((tag, framed or is_frame(tag, attrs, in_region)))
+        around = self.open[-1][1] if self.open else ()
+        if tag in FRAME or around is None:
+            self.open.append((tag, None))
+            return
+        names = frame_names(tag, attrs, any(name in REGIONS for name, _ in self.open))
+        self.open.append((tag, (*around, names) if names else around))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -122,19 +138,78 @@ class PageReader(HTMLParser):
                 del self.open[i]
 
     def handle_data(self, data):
-        if self.open and self.open[-1][1]:
+        around = self.open[-1][1] if self.open else ()
+        if around is None:
             return
         if not self.parts:
             self.path = tuple(name for name, _ in self.open if name not in INLINE)
-        self.parts.append(data)
+        self.parts.append((data, around))
+
+
+def joined(parts: list[tuple[str, Names]]) -> str:
+    return " ".join("".join(text for text, _ in parts).split())
 
 
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks of text outside the page's frame, each with its tag path."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    blocks = [(path, joined(parts)) for path, parts in reader.blocks]
+    if not any(around for _, parts in reader.blocks for _, around in parts):
+        return blocks
+    cleared = content_names(blocks, [parts[-1][1] for _, parts in reader.blocks])
+    for i, (path, parts) in enumerate(reader.blocks):
+        if any(around for _, around in parts):
+            kept = [part for part in parts if not framing(part[1], cleared)]
+            blocks[i] = path, joined(kept)
+    return [block for block in blocks if block[1]]
+
+
+def framing(around: Names, cleared: set[str]) -> frozenset[str]:
+    """The names of the outermost element that puts a text in the frame, if one does.  A
+    cleared name also clears longer ones that add no frame word: "x-widget" clears
+    "x-widget-text", but not "x-widget-menu"."""
+    for names in around:
+        left = frozenset(name for name in names if not any(
+            name.startswith(c) and not frame_words(name[len(c):]) for c in cleared))
+        if left:
+            return left
+    return frozenset()
+
+
+def content_names(blocks: list[tuple[tuple[str, ...], str]], names_around: list[Names],
+                  ) -> set[str]:
+    """The frame names whose elements hold the page's content: more text on content paths than
+    lies outside the frame.  Text in an article or main element counts four times, and a
+    quarter where a name says nothing but frame words, like "sidebar"."""
+    cleared: set[str] = set()
+    scores = path_scores(blocks)
+    threshold = sum(scores.values()) / len(scores) / 2
+    weights = [(len(text) * (4 if set(REGIONS) & set(path) else 1), around)
+               for (path, text), around in zip(blocks, names_around, strict=True)
+               if scores[path] >= threshold]
+    while True:
+        held: Counter[frozenset[str]] = Counter()
+        for weight, around in weights:
+            held[framing(around, cleared)] += weight
+        outside = held.pop(frozenset(), 0)
+        for names in held:
+            if any(is_plain(name) for name in names):
+                # A short notice alone on its page is no content either.
+                held[names] = held[names] // 4 if held[names] >= 200 else 0
+        most = max(held.values(), default=0)
+        if most <= outside:
+            return cleared
+        for names, weight in held.items():
+            if weight > outside and 4 * weight >= most:
+                cleared |= names
+
+
+def is_plain(name: str) -> bool:
+    """Whether a frame name has no other words; a form can hold a whole page."""
+    return name != "<form>" and set(re.findall(r"[^\W_]+", name)) <= FRAME_WORDS | {"hidden"}
 
 
 def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:

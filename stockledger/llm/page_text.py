@@ -6,7 +6,8 @@ scripts, reader comments) is left out by element name, class, id or role, unless
 content lies in an element of that name, as it does in a wrapper called "has-sidebar".  For the
 other paths, text length and punctuation per piece are aggregated, smoothed over neighbouring paths
 and fused into one score; paths above a threshold hold content.  The main text is everything
-in the region those paths point to, short paragraphs and headings included.
+in the region that holds all those paths, short paragraphs and headings included.  Where that
+isn't an article or main element, only menu links are left out beside it.
 
 Null and empty pages, and pages without content, give an empty text.  Broken markup is read
 as a browser would.  An empty table gives an empty result; repeated rows get equal texts.
@@ -18,6 +19,8 @@ import math
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import takewhile
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +52,9 @@ REGIONS = ("article", "main")
 OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
             "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 LISTS = frozenset("ul ol dl table".split())
+# Elements that hold a part of a text, never all of it.
+PARTS = LISTS | frozenset("li dt dd tr thead tbody tfoot blockquote figure p".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 Names = tuple[frozenset[str], ...]
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،।]")
 
@@ -77,7 +83,8 @@ def frame_names(tag: str, attributes: list[tuple[str, str | None]],
 
 
 class PageReader(HTMLParser):
-    """Collects the blocks of text, each with its tag path.  A block's text is in pieces, each
+    """Collects the blocks of text, each with its tag path, which ends in "a" if all of the
+    text is in links.  A block's text is in pieces, each
     with the frame names of the elements around it, the outermost first."""
 
     def __init__(self):
@@ -87,11 +94,12 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], list[tuple[str, Names]]]] = []
         self.parts: list[tuple[str, Names]] = []
         self.path: tuple[str, ...] = ()
+        self.unlinked = False  # whether the block has text outside links
 
     def end_block(self) -> None:
         if any(text.strip() for text, _ in self.parts):
-            self.blocks.append((self.path, self.parts))
-        self.parts = []
+            self.blocks.append((self.path if self.unlinked else (*self.path, "a"), self.parts))
+        self.parts, self.unlinked = [], False
 
     def close_open(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
         """End the innermost open element of ``tags`` unless one of ``within`` holds it."""
@@ -144,6 +152,9 @@ class PageReader(HTMLParser):
         if not self.parts:
             self.path = tuple(name for name, _ in self.open if name not in INLINE)
         self.parts.append((data, around))
+        if not self.unlinked and data.strip():
+            inner = takewhile(INLINE.__contains__, (name for name, _ in reversed(self.open)))
+            self.unlinked = "a" not in inner
 
 
 def joined(parts: list[tuple[str, Names]]) -> str:
@@ -229,24 +240,21 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
 
 
 def content_region(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The path of the element that holds the content: an article or main element where the
-    content paths lie in one, else the innermost that holds most of the content's text."""
+    """The path of the innermost element that holds all content paths and what stands beside
+    them; an article or main element if they all lie in one."""
     scores = path_scores(blocks)
     threshold = sum(scores.values()) / len(scores) / 2
-    weight: dict[tuple[str, ...], int] = {}
-    total = 0
-    for path, text in blocks:
-        if scores[path] >= threshold:
-            total += len(text)
-            for depth in range(len(path) + 1):
-                weight[path[:depth]] = weight.get(path[:depth], 0) + len(text)
-    regions = [path for path in weight if path and path[-1] in REGIONS]
-    if regions:
-        return max(regions, key=lambda path: (weight[path], len(path)))
-    most = [path for path, chars in weight.items() if chars >= 0.9 * total]
-    region = max(most, key=len)
-    # A region that is a single paragraph's own path stands among its equals.
-    return region[:-1] if region and region[-1] not in ("div", "section", "td", "body") else region
+    # A text's own element stands among its equals.
+    holders = [path if path and path[-1] in REGIONS else path[:-1]
+               for path, score in scores.items()
+               if score >= threshold and not is_menu_link(path)]
+    region = tuple(commonprefix(holders))
+    for depth in range(len(region), 0, -1):
+        if region[depth - 1] in REGIONS:
+            return region[:depth]
+    while region and region[-1] in PARTS:
+        region = region[:-1]
+    return region
 
 
 def main_text(html: str) -> str:
@@ -255,7 +263,19 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     region = content_region(blocks)
-    return "\n\n".join(text for path, text in blocks if path[:len(region)] == region)
+    in_article = bool(region) and region[-1] in REGIONS
+    kept = [path[:len(region)] == region or not in_article and not is_menu_link(path)
+            for path, _ in blocks]
+    # The title can stand before the article.
+    before = kept.index(True) - 1
+    while before >= 0 and HEADINGS.intersection(blocks[before][0][-2:]):
+        kept[before] = True
+        before -= 1
+    return "\n\n".join(text for (_, text), keep in zip(blocks, kept, strict=True) if keep)
+
+
+def is_menu_link(path: tuple[str, ...]) -> bool:
+    return path[-1:] == ("a",) and not (HEADINGS | {"p"}).intersection(path[-2:])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

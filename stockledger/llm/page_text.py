@@ -47,7 +47,7 @@ FRAME_WORDS = frozenset(
     "subscribe signup login nav navbar navigation menu menus breadcrumb breadcrumbs header "
     "masthead footer sidebar aside widget related recommended share sharing social comment "
     "comments disqus replies pagination pager".split())
-REGIONS = ("article", "main")
+REGIONS = frozenset(("article", "main"))
 # Elements whose start ends an open paragraph, and those that end one of their own kind.
 OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
             "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -198,7 +198,7 @@ def content_names(blocks: list[tuple[tuple[str, ...], str]], names_around: list[
     cleared: set[str] = set()
     scores = path_scores(blocks)
     threshold = sum(scores.values()) / len(scores) / 2
-    weights = [(len(text) * (4 if set(REGIONS) & set(path) else 1), around)
+    weights = [(len(text) * (4 if REGIONS.intersection(path) else 1), around)
                for (path, text), around in zip(blocks, names_around, strict=True)
                if scores[path] >= threshold]
     while True:
@@ -224,7 +224,8 @@ def is_plain(name: str) -> bool:
 
 
 def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
-    """Each tag path's fused ratio of text length and punctuation to its pieces."""
+    """Each tag path's fused ratio of text length and punctuation to its pieces, smoothed over
+    neighbouring paths and then doubled in an article or main element."""
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, text in blocks:
         own = totals.setdefault(path, [0, 0, 0])
@@ -236,7 +237,8 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
     padded = [raw[0], *raw, raw[-1]] if raw else []
     smooth = [(a + 2 * b + c) / 4
               for a, b, c in zip(padded, padded[1:], padded[2:], strict=False)]
-    return dict(zip(totals, smooth, strict=True))
+    return {path: score * (1 if REGIONS.isdisjoint(path) else 2)
+            for path, score in zip(totals, smooth, strict=True)}
 
 
 def content_region(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:

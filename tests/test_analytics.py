@@ -6,9 +6,10 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
-from stockledger.operators import analytics, items
+from stockledger.operators import analytics, graph, items
 from stockledger.operators.reconcile import reconcile
 
 BASE = dt.datetime(2024, 3, 1, 0, 0)
@@ -185,7 +186,9 @@ def test_skew_split_join_equals_plain_join(spark):
         assert got == want, how
 
 
-def test_item_clusters_long_chain(spark):
+@pytest.mark.parametrize("small_graph", [200_000, 10])  # one task, or rounds before it
+def test_item_clusters_long_chain(spark, monkeypatch, small_graph):
+    monkeypatch.setattr(graph, "SMALL_GRAPH", small_graph)
     # SKU i and SKU i+1 share UPC i: one chain of 200 SKUs, plus an odd blank row.
     rows = [(f"S{i:03d}", f"U{i:03d}") for i in range(200)] + \
         [(f"S{i + 1:03d}", f"U{i:03d}") for i in range(199)] + [(" ", "U000")]

@@ -24,7 +24,7 @@ def expected(text):
                                        context=Context(prec=80))
     except InvalidOperation:
         return None
-    return value if len(str(abs(value)).split(".")[0]) <= 28 else None
+    return value if value.copy_abs() < 10 ** 28 else None
 
 
 TEXT = st.one_of(

@@ -30,55 +30,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from stockledger.llm.hashes import WordHashes, mix
+from stockledger.llm.hashes import byte_kinds, hash_words, mix
 from stockledger.llm.tables import read_table, stored, utf8
 
 LONGEST = 4
 RANKED = 8192
 TILE = 1024
 FILTER_BITS = 1 << 24
-WORDS_AT_ONCE = 1_500_000
-BREAK = b"."
-BREAKS = bytes.maketrans(b",;:!?\n\v\f\r\t", BREAK * 9 + b" ")
+TEXT_AT_ONCE = 8 << 20
+KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 PAIR_COLUMNS = "lang string, prefix long, word long, n long"
 
 
-def words_of(texts: list[str]) -> list[bytes]:
-    """The words of all texts in order, with :data:`BREAK` between pieces."""
-    joined = "\n".join(texts).encode("utf-8", "surrogatepass").lower().translate(BREAKS)
-    return joined.replace(BREAK, b" . ").split()
-
-
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Words by language, in portions that fit in memory."""
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Lower-cased texts joined by language, in portions that fit in memory."""
     held: dict[str, list[bytes]] = defaultdict(list)
+    size = 0
     for batch in batches:
-        texts = defaultdict(list)
         for lang, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            texts[lang].append(text)
-        for lang, own in texts.items():
-            held[lang] += [*words_of(own), BREAK]
-            if len(held[lang]) >= WORDS_AT_ONCE:
-                yield lang, held.pop(lang)
-        if sum(map(len, held.values())) >= 2 * WORDS_AT_ONCE:
-            yield from held.items()
-            held.clear()
-    yield from held.items()
+            held[lang].append(text.encode("utf-8", "surrogatepass").lower())
+            size += len(text)
+            if size >= TEXT_AT_ONCE:
+                yield from ((lang, b"\n".join(texts)) for lang, texts in held.items())
+                held.clear()
+                size = 0
+    yield from ((lang, b"\n".join(texts)) for lang, texts in held.items())
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by word, and by language under a null word."""
-    for lang, words in by_language(batches):
-        numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
-        codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        breaks = numbers[BREAK]
-        counts = np.bincount(codes, minlength=len(numbers))
-        counts[breaks] = 0
-        texts = [None if word == BREAK else word for word in numbers]
-        counts[breaks] = counts.sum()
+    for lang, text in by_language(batches):
+        hashes, starts, ends = hash_words(text, KINDS)
+        kept = hashes != 0
+        hashes, places, counts = np.unique(hashes[kept], return_index=True, return_counts=True)
+        spans = zip(starts[kept][places].tolist(), ends[kept][places].tolist(), strict=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(texts)), pa.array(texts, pa.binary()), pa.array(counts)],
-            names=["lang", "word", "n"])
+            [pa.array([lang] * (len(counts) + 1), pa.string()),
+             pa.array([*[text[a:b] for a, b in spans], None], pa.binary()),
+             pa.array(hashes.view(np.int64).tolist() + [None], pa.int64()),
+             pa.array(np.append(counts, counts.sum()))], names=["lang", "word", "id", "n"])
 
 
 # --- Frequent phrases, as the workers know them ------------------------------------------------
@@ -159,26 +149,13 @@ def phrase_ids(words: np.ndarray, known: list[Frequent]) -> tuple[np.ndarray, np
     return ids[:-1], (ids[:-1] != 0) & (ids[1:] != 0)
 
 
-class FrequentWords(WordHashes):
-    """Hashes of the frequent words; zero for the others and for breaks."""
-
-    def __init__(self, frequent: Frequent):
-        super().__init__()
-        self.frequent = frequent
-
-    def hash_of(self, word: bytes) -> int:
-        value = super().hash_of(word)
-        known = word != BREAK and self.frequent.has(np.array([value], np.uint64))[0]
-        return value if known else 0
-
-
 def count_longer(batches: Iterator[pa.RecordBatch], known: Callable[[], list[Frequent]],
                  ) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases one word longer than those in ``known``."""
     frequent = known()
-    hashes = FrequentWords(frequent[0])
-    for lang, words in by_language(batches):
-        ids = hashes.of(words)
+    for lang, text in by_language(batches):
+        ids = hash_words(text, KINDS)[0]
+        ids[~frequent[0].has(ids)] = 0
         if len(ids) <= len(frequent):
             continue
         first, open_ = phrase_ids(ids, frequent)
@@ -191,11 +168,6 @@ def count_longer(batches: Iterator[pa.RecordBatch], known: Callable[[], list[Fre
             names=["lang", "prefix", "word", "n"])
 
 
-@F.pandas_udf(LongType())
-def word_id(words: pd.Series) -> pd.Series:
-    return pd.Series(WordHashes().of(list(words)).view(np.int64))
-
-
 @F.pandas_udf(LongType())
 def longer_id(prefix: pd.Series, word: pd.Series) -> pd.Series:
     return pd.Series(mix(prefix.to_numpy(np.int64).view(np.uint64),
@@ -209,12 +181,12 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = LONGEST,
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8())
     counted = stored(
-        texts.mapInArrow(count_words, "lang string, word binary, n long")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n"))
+        texts.mapInArrow(count_words, "lang string, word binary, id long, n long")
+        .groupBy("lang", "word", "id").agg(F.sum("n").alias("n"))
         .where(F.col("word").isNull() | (F.col("n") >= least)), "words")
     totals = counted.where(F.col("word").isNull()).select("lang", F.col("n").alias("total"))
     words = stored(counted.where(F.col("word").isNotNull()).select(
-        "lang", word_id("word").alias("id"), F.col("word").cast("string").alias("phrase"), "n"),
+        "lang", "id", F.col("word").cast("string").alias("phrase"), "n"),
         "frequent-words")
     levels, known = [words], [learn(words)]
     for _ in range(1, longest):

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.hashes import WordHashes, mix
+from stockledger.llm.hashes import byte_kinds, hash_words, mix
 from stockledger.llm.tables import map_columns, read_table, stored, utf8
 from stockledger.operators.graph import connected_components
 
@@ -44,19 +44,25 @@ TURNS = 3
 BITMAP_WORDS = 4
 
 
-class Shingles:
-    """Sorted hashes of a text's distinct runs of ``size`` words."""
+TEXT_END = b" \xff "  # a byte that no text holds
+KINDS = byte_kinds(b" \t\n\v\f\r", b"\xff")
 
-    def __init__(self, size: int):
-        self.size, self.words = size, WordHashes()
 
-    def of(self, text: str) -> np.ndarray:
-        words = self.words.of(text.encode("utf-8", "surrogatepass").lower().split())
-        count = max(1, len(words) - self.size + 1)
-        hashes = words[:count]
-        for shift in range(1, min(self.size, len(words))):
-            hashes = mix(hashes, words[shift:shift + count])
-        return np.unique(hashes)
+def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
+    """For each text the sorted hashes of its distinct runs of ``size`` words."""
+    joined = TEXT_END.join(text.encode("utf-8", "surrogatepass") for text in [*texts, ""])
+    hashes = hash_words(joined.lower(), KINDS)[0]
+    ends = np.flatnonzero(hashes == 0).tolist()
+    return [shingle_set(hashes[start:end], size)
+            for start, end in zip([0, *[end + 1 for end in ends]], ends, strict=False)]
+
+
+def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
+    count = max(1, len(words) - size + 1)
+    hashes = words[:count]
+    for shift in range(1, min(size, len(words))):
+        hashes = mix(hashes, words[shift:shift + count])
+    return np.unique(hashes)
 
 
 def most_different(size: int, percent: int) -> int:
@@ -136,10 +142,8 @@ def describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     bands = Bands(percent, docs.count())
 
     def compute(ids: list, texts: list[str]) -> dict:
-        shingles = Shingles(shingle)
         rows = []
-        for text in texts:
-            members = shingles.of(text)
+        for members in shingle_sets(texts, shingle):
             if not len(members):
                 rows.append((0, [0, 0], [0] * BITMAP_WORDS, []))
                 continue
@@ -172,8 +176,8 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> D
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def members(ids: list, texts: list[str]) -> dict:
-        shingles = Shingles(shingle)
-        return {"doc_id": ids, "members": [shingles.of(text).tobytes() for text in texts]}
+        sets = shingle_sets(texts, shingle)
+        return {"doc_id": ids, "members": [own.tobytes() for own in sets]}
 
     sets = stored(map_columns(
         docs.select("doc_id", utf8()).join(asked, "doc_id", "left_semi"), members,

@@ -46,8 +46,7 @@ def edited_texts(draw, count):
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_key(percent, sets):
     texts = [t for t in edited_texts(random.Random(5), 300) if t]
-    bands, hashed = similar_sets.Bands(percent, sets), similar_sets.Shingles(3)
-    members = [hashed.of(text) for text in texts]
+    bands, members = similar_sets.Bands(percent, sets), similar_sets.shingle_sets(texts, 3)
     keys = [set(bands.keys(own).tolist()) for own in members]
     assert any(bands.plan(b)[1] for b in range(len(bands.starts) - 2)) == bool(sets)
     linked = 0

@@ -2,52 +2,54 @@
 table against snapshot): which ids were added, removed, changed or kept, and
 which columns differ.
 
-Each side is reduced to distinct (id, column, value) facts, one row per
-compared column plus one for the whole tuple.  A single aggregation then tells,
-per fact, which sides hold it; a value held by one side only marks its column
-as changed.  Values are compared column by column (NULL equal to NULL), never
-through hashes, and no id's rows are collected into one place.
+Rows of both sides are brought together by id once.  Whole rows are compared
+first, which settles every id that didn't change.  Only the rows of changed ids
+are then split into columns; a value held by one side only marks its column as
+changed.  Values are compared in full (NULL equal to NULL), never through
+hashes, and no id's rows are collected into one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import TimestampType
 
-ROW_FACT = "#row"
+BOTH = 3
 
 
-def _facts(df: DataFrame, key: str, columns: list[str], side: int) -> DataFrame:
+def _side(df: DataFrame, key: str, columns: list[str], side: int) -> DataFrame:
     # Text of a timestamp depends on the session's time zone; its microseconds don't.
     times = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
-    df = df.select(key, *[F.unix_micros(c).alias(c) if c in times else F.col(c)
-                          for c in columns])
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                      F.col(c).isNull().alias("is_null"))
-             for c in columns]
-    whole = F.struct(F.lit(ROW_FACT).alias("column_name"),
-                     F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
-                     .alias("value"), F.lit(False).alias("is_null"))
-    tuples = df.where(F.col(key).isNotNull()).select(key, *columns).distinct()
-    return (tuples.select(F.col(key).alias("key"), F.explode(F.array(*pairs, whole)).alias("f"))
-            .select("key", "f.column_name", "f.value", "f.is_null", F.lit(side).alias("side"))
-            .distinct())
+    return df.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"),
+        *[(F.unix_micros(c) if c in times else F.col(c)).cast("string").alias(f"v{i}")
+          for i, c in enumerate(columns)], F.lit(side).alias("side"))
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key of either side: added (source only), removed (target only), unchanged, changed."""
-    facts = _facts(source, key, columns, 1).unionByName(_facts(target, key, columns, 2))
-    per_fact = (facts.groupBy("key", "column_name", "value", "is_null")
-                .agg(F.bit_or("side").alias("sides")))
-    one_sided = F.col("sides") != 3
-    per_key = per_fact.groupBy("key").agg(
-        F.bit_or("sides").alias("present"),
-        *[F.max(F.when((F.col("column_name") == c) & one_sided, 1).otherwise(0)).alias(f"d{i}")
-          for i, c in enumerate(columns + [ROW_FACT])])
+    values = [f"v{i}" for i in range(len(columns))]
+    # The grouping and window below all use this one distribution by key.
+    rows = _side(source, key, columns, 1).unionByName(
+        _side(target, key, columns, 2)).repartition("key")
+    whole = rows.groupBy("key", *values).agg(F.bit_or("side").alias("sides"))
+    own = Window.partitionBy("key")
+    judged = (whole.withColumn("present", F.bit_or("sides").over(own))
+              .withColumn("differs", F.max(F.col("sides") != BOTH).over(own)))
+    changed = (F.col("present") == BOTH) & F.col("differs")
+    facts = F.array(*[F.struct(F.lit(i).alias("at"), F.col(v).alias("value"))
+                      for i, v in enumerate(values)])
+    nothing = F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("string").alias("value")))
+    per_value = (judged.select("key", "present", "differs", "sides",
+                               F.explode(F.when(changed, facts).otherwise(nothing)).alias("f"))
+                 .groupBy("key", "present", "differs", "f.at", "f.value")
+                 .agg(F.bit_or("sides").alias("sides")))
+    per_key = per_value.groupBy("key", "present", "differs").agg(
+        *[F.max((F.col("at") == i) & (F.col("sides") != BOTH)).alias(f"d{i}")
+          for i in range(len(columns))])
     status = (F.when(F.col("present") == 1, "added").when(F.col("present") == 2, "removed")
-              .when(F.col(f"d{len(columns)}") == 0, "unchanged").otherwise("changed"))
-    changed = F.when(status == "changed", F.array_compact(F.array(
-        *[F.when(F.col(f"d{i}") == 1, F.lit(c)) for i, c in enumerate(columns)]))) \
-        .otherwise(F.array().cast("array<string>"))
+              .when(F.col("differs"), "changed").otherwise("unchanged"))
+    names = F.array_compact(F.array(*[F.when(F.col(f"d{i}"), F.lit(c))
+                                      for i, c in enumerate(columns)]))
     return per_key.select(F.col("key").alias(key), status.alias("status"),
-                          changed.alias("changed_columns"))
+                          names.alias("changed_columns"))

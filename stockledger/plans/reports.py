@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockledger.operators import analytics, joins, quality, summaries
+from stockledger.functions.dates import utc_date
+from stockledger.operators import analytics, joins, ledger, quality, summaries, valuation
 from stockledger.operators.history import first_loaded_headers, first_loaded_transactions
-from stockledger.sources.feeds import INVENTORY_TABLES, read_table
+from stockledger.session import fresh_namespace
+from stockledger.sources.feeds import INVENTORY_TABLES, read_table, table_path, txn_feed
+from stockledger.sources.tables import qualified, save_new_table
 
 
 def fiscal_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +160,30 @@ def attribution_value_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header-period value against transaction-month value per location and month."""
     return summaries.attribution_value_gap(read_table(spark, data_dir, "stock_header"),
                                            read_table(spark, data_dir, "stock_txn"))
+
+
+def fifo_stock_valuation_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Receipts still in stock when the oldest leave first, with their value and age on day
+    ``as_of`` (by default that of the latest transaction)."""
+    txn = read_table(spark, data_dir, "stock_txn")
+    as_of = as_of or txn.select(F.max(utc_date("transaction_date"))).first()[0]
+    return valuation.fifo_stock_valuation(
+        first_loaded_headers(read_table(spark, data_dir, "stock_header")),
+        first_loaded_transactions(txn), as_of)
+
+
+def outbound_margin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin on outbound goods per SKU and month, at the unit cost held at the time."""
+    return valuation.outbound_margin(
+        first_loaded_transactions(read_table(spark, data_dir, "stock_txn")),
+        read_table(spark, data_dir, "item_feed"))
+
+
+def period_close_ledger_job(spark: SparkSession, data_dir: str,
+                            grace=ledger.GRACE) -> DataFrame:
+    """Totals per posting month and transaction month, from ledger entries that are written
+    first; late rows and corrections are posted to the month open when they arrive."""
+    entries = qualified(fresh_namespace(spark, "ledger"), "ledger_entries")
+    feed = txn_feed(spark, table_path(data_dir, "txn_feed"))
+    save_new_table(spark, ledger.ledger_entries(feed, grace), entries, "ledger_entries")
+    return ledger.posted_totals(spark.table(entries))

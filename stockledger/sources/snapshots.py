@@ -60,15 +60,16 @@ def restore(spark: SparkSession, folder: str, table: str) -> str:
     return location
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size of the Parquet files under ``folder``, from file listings only.
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the ``length`` of each Parquet file under ``folder``, from file listings
+    only: the binary-file source reads no content when only this column is selected."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true").load(folder).select("length"))
 
-    The binary-file source yields one row per file, and with only its
-    ``length`` column selected no file content is read.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(folder))
-    return int(files.agg(F.sum("length")).first()[0] or 0)
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the Parquet files under ``folder``."""
+    return int(listed_files(spark, folder).agg(F.sum("length")).first()[0] or 0)
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = 128 * 1024 * 1024) -> str:

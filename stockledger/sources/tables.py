@@ -145,6 +145,13 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: str,
     return replace_table(spark, df.select(*cols), table, name_hint)
 
 
+def create_partitioned_table(spark: SparkSession, table: str, columns: str, column: str,
+                             name_hint: str = "partitions") -> None:
+    """Create a Parquet table partitioned by ``column`` if absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"PARTITIONED BY (`{column}`) LOCATION '{fresh_path(spark, name_hint)}'")
+
+
 def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """Values of ``column`` that have a subfolder ``column=value`` under ``folder``,
     taken from the file listing (no rows are read)."""
@@ -173,9 +180,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, column: s
     if not spark.catalog.tableExists(_name(table)):
         fields = [f for f in df.schema.fields if f.name != column]
         part = next(f for f in df.schema.fields if f.name == column)
-        spark.sql(f"CREATE TABLE {table} ({ddl_columns(StructType(fields + [part]))}) "
-                  f"USING parquet PARTITIONED BY (`{column}`) "
-                  f"LOCATION '{fresh_path(spark, name_hint)}'")
+        create_partitioned_table(spark, table, ddl_columns(StructType(fields + [part])), column,
+                                 name_hint)
     version = fresh_path(spark, name_hint)
     df.hint("rebalance", column).write.mode("error").partitionBy(column).parquet(version)
     values = _partition_values(spark, version, column)

@@ -16,7 +16,8 @@ from stockledger.functions.rules import (missing_upc, negative_quantity, nonposi
 from stockledger.operators.conform import conform_transactions
 from stockledger.operators.history import (first_per_key, header_table_from_state,
                                            merge_latest_headers)
-from stockledger.sources.tables import define_table_at, replace_partitions, table_location
+from stockledger.sources.tables import (create_partitioned_table, ddl_columns, define_table_at,
+                                        replace_partitions, replace_table, table_location)
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType,
@@ -28,8 +29,9 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder).select(*schema.names)
 
 
-def _start(df: DataFrame, checkpoint: str, handler=None, mode: str = "append",
-           available_now: bool = True, sink_path: str | None = None) -> StreamingQuery:
+def start_stream(df: DataFrame, checkpoint: str, handler=None, mode: str = "append",
+                 available_now: bool = True, sink_path: str | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler`` or appends to ``sink_path``."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if handler is not None:
         writer = writer.foreachBatch(handler)
@@ -67,29 +69,70 @@ def _unseen(spark: SparkSession, rows: DataFrame, table: str, key: str) -> DataF
     return rows.join(spark.table(table).select(key).distinct(), key, "left_anti")
 
 
+def load_log_name(table: str) -> str:
+    """Name of the table beside ``table`` that keeps the feed rows loaded into it."""
+    return table[:-1] + "_load_log`" if table.endswith("`") else f"{table}_load_log"
+
+
 def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
                                  checkpoint: str, quarantine_table: str, run_ts=None,
                                  available_now: bool = True) -> StreamingQuery:
-    """Append each new transaction id's earliest valid feed row to ``table``.
+    """Load each new transaction id's earliest valid feed row into ``table``.
 
-    Per micro-batch: invalid rows go to the quarantine table (one partition
-    per epoch); valid rows are reduced to the earliest (received_at, batch_id,
-    row) per id; ids already in the table are dropped (``_unseen``); the rest
-    are conformed and appended.  The file source checkpoint skips files already
-    processed, and the anti-join makes a replayed micro-batch a no-op.
+    The earliest row by (received_at, batch_id, row) counts, whatever the order in which
+    files arrive.  A log beside the table keeps the feed row chosen for each id, one partition
+    per micro-batch.  Rows of new ids are appended.  When an earlier row arrives for an id
+    that was loaded from the feed, it takes the place of the later one in a new version of the
+    table.  Ids that the table held before are never touched.  Invalid rows go to the
+    quarantine table.
+
+    The log is written before the table and a replayed micro-batch takes its choice from
+    there, so a stop at any moment neither loses nor repeats a row.
     """
+    log = load_log_name(table)
+    columns = schemas.TXN_FEED.names
+    create_partitioned_table(
+        spark, log, ddl_columns(schemas.TXN_FEED) + ", `epoch` bigint", "epoch", "load-log")
+
+    def choose(s: SparkSession, first: DataFrame, epoch: int) -> DataFrame:
+        """Rows of ``first`` whose id is new, or that are earlier than the id's loaded row."""
+        ids = first.select("transaction_id")
+        near = F.broadcast(ids) if ids.count() <= BROADCAST_KEYS_MAX else ids
+        loaded = s.table(log).where(F.col("epoch") < epoch).join(
+            near, "transaction_id", "left_semi").select(*columns, F.lit(0).alias("arrives"))
+        best = first_per_key(loaded.unionByName(first.withColumn("arrives", F.lit(1))),
+                             "transaction_id", ["received_at", "batch_id"])
+        known = loaded.select("transaction_id").distinct()
+        better = best.where("arrives = 1").drop("arrives")
+        return better.join(known, "transaction_id", "left_semi").unionByName(
+            _unseen(s, better.join(known, "transaction_id", "left_anti"), table,
+                    "transaction_id"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        flagged = batch.withColumn("__valid", valid_transaction())
+        flagged = batch.withColumn("__valid", valid_transaction()).persist()
         _quarantine(s, flagged.where(~F.col("__valid")).drop("__valid"), quarantine_table, epoch)
-        valid = flagged.where(F.col("__valid")).drop("__valid")
-        first = first_per_key(valid, "transaction_id", ["received_at", "batch_id"]).persist()
-        conform_transactions(_unseen(s, first, table, "transaction_id"), run_ts) \
-            .write.insertInto(table)
-        first.unpersist()
-
-    return _start(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
-                  available_now=available_now)
+        now = F.col("epoch") == epoch
+        if s.table(log).where(now).isEmpty():
+            first = first_per_key(flagged.where(F.col("__valid")).drop("__valid"),
+                                  "transaction_id", ["received_at", "batch_id"]).persist()
+            chosen = choose(s, first, epoch).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            replace_partitions(s, chosen, log, "epoch", "load-log")
+            first.unpersist()
+        flagged.unpersist()
+        chosen = s.table(log).where(now).drop("epoch")
+        earlier = s.table(log).where(F.col("epoch") < epoch).select("transaction_id")
+        rows = conform_transactions(chosen, run_ts)
+        if chosen.join(earlier, "transaction_id", "left_semi").isEmpty():
+            _unseen(s, rows, table, "transaction_id").write.insertInto(table)
+        else:
+            current = s.table(table)
+            kept = current.join(chosen.select("transaction_id"), "transaction_id", "left_anti")
+            replace_table(s, kept.select(*current.columns).union(rows), table, "earlier-rows",
+                          current.schema)
+
+    return start_stream(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
+                        available_now=available_now)
 
 
 def dedupe_transactions(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -106,7 +149,7 @@ def dedupe_transactions(spark: SparkSession, landing: str, output: str, checkpoi
         _unseen(s, first, output, "transaction_id").write.insertInto(output)
         first.unpersist()
 
-    return _start(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
+    return start_stream(read_landing(spark, landing, schemas.TXN_FEED), checkpoint, handle,
                   available_now=available_now)
 
 
@@ -138,6 +181,7 @@ def merge_groups(spark: SparkSession, updates: DataFrame, table: str, keys: list
     current = _location_if_exists(spark, table)
     if _applied(current, epoch):
         return
+    updates = updates.persist()  # else the stateful aggregation would run for each use
     merged = updates
     if current:
         old = spark.table(table)
@@ -147,6 +191,7 @@ def merge_groups(spark: SparkSession, updates: DataFrame, table: str, keys: list
             cond = c if cond is None else cond & c
         merged = old.join(updates, cond, "left_anti").unionByName(updates)
     merged.write.mode("error").parquet(location)
+    updates.unpersist()
     define_table_at(spark, table, updates.schema, location)
 
 
@@ -176,7 +221,7 @@ def maintain_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[str
     def handle(updates: DataFrame, epoch: int) -> None:
         merge_groups(updates.sparkSession, updates, table, keys, root, epoch)
 
-    return _start(aggregate, checkpoint, handle, mode="update", available_now=available_now)
+    return start_stream(aggregate, checkpoint, handle, mode="update", available_now=available_now)
 
 
 def streaming_daily_movement(spark: SparkSession, landing: str, table: str, root: str,
@@ -235,7 +280,7 @@ def header_upsert(spark: SparkSession, landing: str, table: str, state_table: st
         header.write.mode("error").parquet(header_loc)
         define_table_at(s, table, header.schema, header_loc)
 
-    return _start(read_landing(spark, landing, schemas.HEADER_FEED), checkpoint, handle,
+    return start_stream(read_landing(spark, landing, schemas.HEADER_FEED), checkpoint, handle,
                   available_now=available_now)
 
 
@@ -256,5 +301,5 @@ def windowed_value(spark: SparkSession, landing: str, output: str, checkpoint: s
            .select(F.col("window.start").alias("window_start"),
                    F.col("window.end").alias("window_end"), "inventory_id", "rows",
                    "value_sum"))
-    return _start(agg, checkpoint, None, mode="append", available_now=available_now,
+    return start_stream(agg, checkpoint, None, mode="append", available_now=available_now,
                   sink_path=output)

@@ -59,6 +59,9 @@ JOBS = {
     "raw_data_key_profile": checks.raw_data_key_profile_job,
     "item_clusters": items.item_clusters_job,
     "closing_stock_by_period": reports.closing_stock_by_period_job,
+    "fifo_stock_valuation": reports.fifo_stock_valuation_job,
+    "outbound_margin": reports.outbound_margin_job,
+    "period_close_ledger": reports.period_close_ledger_job,
     "header_feed_load_audit": checks.header_feed_load_audit_job,
     "item_master_history": items.item_master_history_job,
     "attribution_value_gap": reports.attribution_value_gap_job,

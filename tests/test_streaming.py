@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockledger import schemas
 from stockledger.session import fresh_namespace, fresh_path
 from stockledger.sources.tables import create_table, qualified
-from stockledger.streaming import feeds as jobs
+from stockledger.streaming import feeds as jobs, matching
 
 T = dt.datetime(2024, 5, 1, 8, 0)
 
@@ -48,6 +48,51 @@ def test_incremental_load_restarts_without_repeats(spark):
     assert spark.table(quarantine).count() == 3
 
 
+def test_incremental_load_keeps_the_earliest_row_in_any_order(spark):
+    ns = fresh_namespace(spark, "s")
+    table = qualified(ns, "txn")
+    create_table(spark, table, schemas.INVENTORY_TRANSACTION)
+    held = ("T4", "I2", "u", "s", None, 7, D(1), D(7), T, "INBOUND", T, T, "x", "x")
+    spark.createDataFrame([held], schemas.INVENTORY_TRANSACTION).write.insertInto(table)
+    landing, ckpt = fresh_path(spark, "land"), fresh_path(spark, "ckpt")
+    for rows in (ROUND2, ROUND1):  # the later rows land first
+        _land(_feed(spark, rows), landing)
+        jobs.incremental_transaction_load(spark, landing, table, ckpt, qualified(ns, "q"),
+                                          T).awaitTermination()
+    got = sorted((r.transaction_id, r.quantity) for r in spark.table(table).collect())
+    assert got == [("T1", 5), ("T4", 7)]
+
+
+def test_transactions_wait_for_their_header(spark):
+    ns = fresh_namespace(spark, "s")
+    out, known, waiting = (qualified(ns, t) for t in ("matched", "known", "waiting"))
+    stock = spark.createDataFrame(
+        [("I1", "OLD", "2024-05", 2024, 5, 2, T, T, "x", "x")], schemas.INVENTORY_HEADER)
+    txns, headers, ckpt = (fresh_path(spark, n) for n in ("txns", "headers", "ckpt"))
+
+    def arrive(transactions, header_rows, batch):
+        _land(_feed(spark, [(*t, 1, "1.00", hour, "INBOUND", batch) for *t, hour in transactions]),
+              txns)
+        _land(spark.createDataFrame(
+            [(i, place, None, None, None, None, None, None, batch, T + dt.timedelta(hours=hour))
+             for i, place, hour in header_rows], schemas.HEADER_FEED), headers)
+        matching.match_headers(spark, txns, headers, stock, out, known, waiting,
+                               ckpt).awaitTermination()
+        pending = matching.pending_transactions(spark, waiting, known).collect()
+        return (sorted((r.transaction_id, r.location_id, r.matched_at) for r in
+                       spark.table(out).collect()), sorted(r.transaction_id for r in pending))
+
+    at = [T + dt.timedelta(hours=h) for h in range(12)]
+    first = [("A", "OLD", at[2])]
+    assert arrive([("A", "I1", 1), ("B", "I2", 1), ("B", "I2", 1), ("C", None, 1)],
+                  [("I1", "NEW", 1)], 1) == (first, ["B", "B", "C"])
+    second = first + [("B", "L2", at[5])] * 2
+    assert arrive([], [("I2", "L2", 5), ("I2", "L9", 6), ("I3", None, 1)], 2) == (second, ["C"])
+    third = sorted(second + [("D", "L2", at[10]), ("E", None, at[8])], key=str)
+    assert arrive([("D", "I2", 9), ("E", "I3", 7), ("F", "I4", 7)],
+                  [("I2", "L3", 1)], 3) == (third, ["C", "F"])
+
+
 def test_dedupe_stream_emits_each_id_once(spark):
     ns = fresh_namespace(spark, "s")
     out = qualified(ns, "once")

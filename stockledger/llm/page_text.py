@@ -91,6 +91,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Element, the frame names around its text; None if that never belongs to the main text.
         self.open: list[tuple[str, Names | None]] = []
+        self.count: Counter[str] = Counter()  # of open elements by name
         self.blocks: list[tuple[tuple[str, ...], list[tuple[str, Names]]]] = []
         self.parts: list[tuple[str, Names]] = []
         self.path: tuple[str, ...] = ()
@@ -103,12 +104,17 @@ class PageReader(HTMLParser):
 
     def close_open(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
         """End the innermost open element of ``tags`` unless one of ``within`` holds it."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
                 self.end_block()
-                # Formatting that was left open goes on in the next block.
+                # Formatting that was left open goes on in the next block, equal elements once.
                 kept = [e for e in self.open[i + 1:] if e[0] in INLINE and e[0] != "a"]
-                self.open[i:] = kept[:8]
+                kept = list(dict.fromkeys(kept))
+                self.count.subtract(name for name, _ in self.open[i:])
+                self.count.update(name for name, _ in kept)
+                self.open[i:] = kept
                 return
             if self.open[i][0] in within:
                 return
@@ -128,10 +134,12 @@ class PageReader(HTMLParser):
                 self.close_open(OWN_KIND[tag], LISTS)
             self.end_block()
         around = self.open[-1][1] if self.open else ()
+        self.count[tag] += 1
         if tag in FRAME or around is None:
             self.open.append((tag, None))
             return
-        names = frame_names(tag, attrs, any(name in REGIONS for name, _ in self.open))
+        names = frame_names(
+            tag, attrs, any(self.count[name] > (name == tag) for name in REGIONS))
         self.open.append((tag, (*around, names) if names else around))
 
     def handle_startendtag(self, tag, attrs):
@@ -140,10 +148,11 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.close_open((tag,), frozenset())
-        elif any(name == tag for name, _ in self.open):
+        elif self.count[tag]:
             i = max(i for i, (name, _) in enumerate(self.open) if name == tag)
             if all(name in INLINE for name, _ in self.open[i:]):
                 del self.open[i]
+                self.count[tag] -= 1
 
     def handle_data(self, data):
         around = self.open[-1][1] if self.open else ()
@@ -208,8 +217,7 @@ def content_names(blocks: list[tuple[tuple[str, ...], str]], names_around: list[
         outside = held.pop(frozenset(), 0)
         for names in held:
             if any(is_plain(name) for name in names):
-                # A short notice alone on its page is no content either.
-                held[names] = held[names] // 4 if held[names] >= 200 else 0
+                held[names] = held[names] / 4
         most = max(held.values(), default=0)
         if most <= outside:
             return cleared

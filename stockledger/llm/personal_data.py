@@ -377,7 +377,11 @@ def whole_key(text: str, start: int, end: int) -> Span:
     """A credential with the parts that signs tie to it, but without the address it ends."""
     if end - start >= 16:
         end = KEY_REST.match(text, end).end()
-        before = text[max(0, start - 1000):start]
+        reach = 1000
+        before = text[max(0, start - reach):start]
+        while reach < start and not before.rstrip(KEY_CHARS):
+            reach *= 2  # the key goes on beyond what was looked at
+            before = text[max(0, start - reach):start]
         rest = before.rstrip(KEY_CHARS)
         if rest.endswith((".", ":")) and "/" in before[len(rest):]:
             rest = before.rstrip(KEY_CHARS.replace("/", ""))

@@ -12,6 +12,7 @@ judged by itself, so repeated rows get the same verdict.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,6 +26,11 @@ from stockledger.llm.tables import map_columns, read_table, utf8
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
+# Letters of scripts that don't put spaces between words: Thai, Lao, Burmese, Khmer, kana and
+# Chinese characters.  Two of them count as a word.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\U00020000-\U0003ffff]")
 
 
 class TextFacts:
@@ -37,6 +43,12 @@ class TextFacts:
     def words(self) -> list[bytes]:
         return self.text.encode("utf-8", "surrogatepass").split()
 
+    @cached_property
+    def word_count(self) -> int:
+        """Words in any script."""
+        unspaced = 0 if self.text.isascii() else len(UNSPACED.findall(self.text))
+        return len(self.words) + unspaced // 2
+
     @cached_property
     def word_chars(self) -> int:
         return len(self.text) - sum(map(self.text.count, SPACES))
@@ -90,10 +102,13 @@ BASE_RULES = (
     Rule("few_words", lambda t: len(t.words) < 50),
     Rule("repeated_windows", lambda t: 100 * t.repeated_words > 50 * len(t.words)),
 )
-RULES = BASE_RULES + (
+RULES = (
+    Rule("few_words", lambda t: len(t.words) < 50 and t.word_count < 50),
+    BASE_RULES[1],
     Rule("symbols", lambda t: 10 * t.symbols > max(1, len(t.words))),
     Rule("duplicate_lines", lambda t: 2 * t.duplicate_lines > len(t.lines)),
-    Rule("word_length", lambda t: t.word_chars > 20 * len(t.words)),
+    Rule("word_length", lambda t: t.word_chars > 20 * len(t.words)
+         and t.word_chars > 20 * t.word_count),
 )
 
 

@@ -53,7 +53,7 @@ SAMPLE = LENGTH - PERIOD + 1
 SAMPLE_BITS = 40
 CHUNK_BITS = 8
 LONGEST_CHUNK = 4096
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 KEYS_AT_ONCE = 1 << 15  # their working arrays fit a core's cache
 ROUNDS = 3
 
@@ -320,8 +320,10 @@ class BlockTable:
         return self.blocks.join(own.hint("shuffle_hash"), "block")
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with ``text`` as the remaining bytes, and ``removed``, the spans (start, end)
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, as_text: bool = False,
+                   ) -> DataFrame:
+    """``docs`` with ``text`` as the remaining bytes (or, ``as_text``, the characters of which
+    all bytes remain), and ``removed``, the spans (start, end)
     of bytes that went, with the text's former length in ``bytes_before``."""
     table = BlockTable(docs, block_bytes)
     total = table.blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"),
@@ -350,26 +352,25 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
                     edges = [0, *[edge for span in spans for edge in span], size]
                     kept.append(b"".join(own[a:b] for a, b in zip(edges[::2], edges[1::2],
                                                                   strict=True)))
+                if as_text:
+                    kept = [own.decode("utf-8", "ignore") for own in kept]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("rows")[i].values.cast(row_type), pa.array(kept, pa.binary()),
+                    batch.column("rows")[i].values.cast(row_type),
+                    pa.array(kept, pa.string() if as_text else pa.binary()),
                     pa.array([[{"start": a, "end": b} for a, b in spans] for spans in removed],
                              pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(sizes, pa.int64())], names=["row", "text", "removed", "bytes_before"])
 
     return table.with_answers(answers).select("text", "sizes", "answers", "rows").mapInArrow(
-        cut, f"row {table.row_type.simpleString()}, text binary, "
+        cut, f"row {table.row_type.simpleString()}, text {'string' if as_text else 'binary'}, "
              "removed array<struct<start: long, end: long>>, bytes_before long")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages, columns as before; characters that a cut splits
     go as a whole."""
-    @F.pandas_udf("string")
-    def decoded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text.decode("utf-8", "ignore"))
-
-    cut = remove_repeats(docs)
-    return cut.select(*[decoded("text").alias("text") if c == "text" else F.col(f"row.`{c}`")
+    cut = remove_repeats(docs, as_text=True)
+    return cut.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`")
                         for c in docs.columns])
 
 

@@ -221,10 +221,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the least ``doc_id`` of each near-duplicate group."""
+    """The document with the least ``doc_id`` of each near-duplicate group; of rows that
+    repeat its ``doc_id``, one."""
     groups = near_duplicate_groups(docs, shingle, distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    firsts = stored(groups.where(F.col("doc_id") == F.col("component_id"))
+                    .groupBy("doc_id").agg(F.count("*").alias("rows")), "firsts")
+    kept = docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    repeated = firsts.where(F.col("rows") > 1).select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 # supported split rules always cut, and no normalization joins them.  The apostrophe
 # is left out, for it starts contractions.
 PARTS = regex.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
+# What most pieces are: one such word, perhaps with marks behind it.
+COMMON = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 MAX_WORDS = 300_000
 
@@ -62,13 +64,14 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts by a ``tokenizers`` vocabulary file, special strings as plain text."""
+    """Encodes texts by a ``tokenizers`` vocabulary file, special strings included: as in the
+    library, one that stands in a text has its own id."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
+        self.special = [token["content"] for token in rules["added_tokens"]]
         # A vocabulary with word ends lower-cases texts and drops white space; one
         # without them joins a single space to the word behind it.
         self.word_ends = bool(rules["model"].get("end_of_word_suffix"))
@@ -90,6 +93,12 @@ class TextEncoder:
         return packed([token.id for token in self.tokenize(written)])
 
     def piece_ids(self, piece: str, before: str) -> bytes:
+        common = COMMON.fullmatch(piece)
+        if common and len(piece) <= 200:
+            word, marks = common.groups()
+            if not marks:
+                return self.part_ids(before + word)
+            return self.rest_of(word, before) + self.first[marks]
         parts = PARTS.findall(piece)
         if sum(map(len, parts)) != len(piece) or len(piece) > 200:
             return self.direct(before + piece)
@@ -105,6 +114,8 @@ class TextEncoder:
         """The text's ids as little-endian 32-bit integers."""
         if not text:
             return b""
+        if any(map(text.__contains__, self.special)):
+            return self.direct(text)
         try:
             start, *others = text.split(" ")
             return self.first[start] + b"".join(map(self.rest.__getitem__, others))

@@ -7,7 +7,8 @@ query's scores then gives its best, and the blocks' bests are merged.
 
 Components are integers (the floor of ``scale`` times the stored value).  Vectors that are
 null, or hold a null or non-finite component, take no part; shorter vectors count as zero in
-the components they lack.  Equal vectors are separate results, and ties go to the smaller id.
+the components they lack.  Equal vectors are separate results, and ties go to the smaller id.  A query that stands in
+several rows is asked once, by the least of its vectors.
 An empty table gives an empty result.
 """
 
@@ -85,7 +86,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     ``vectors`` has ``vec_id`` and integer ``weights``.
     """
     vectors = stored(vectors, "vectors")
-    asked = vectors.where(is_query)
+    asked = vectors.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights"))
     query_blocks = max(1, math.ceil(asked.count() / QUERIES_AT_ONCE))
     vector_blocks = max(1, math.ceil(vectors.count() / VECTORS_AT_ONCE))
 

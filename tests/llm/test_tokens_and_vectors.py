@@ -3,6 +3,8 @@
 import struct
 
 import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stockledger.llm import packing, pieces, token_files, top_k
@@ -20,8 +22,9 @@ def ids_of(data):
 def test_remembered_words_give_the_tokenizers_ids():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = text_encoder(vocabulary_path(name))
+        library = Tokenizer.from_file(vocabulary_path(name))
         for text in TEXTS * 2:
-            want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            want = library.encode(text, add_special_tokens=False).ids
             assert ids_of(encoder.encode(text)) == want, (name, text)
 
 
@@ -93,3 +96,26 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_root):
     packed = corpus_pipeline.run(spark, folder)
     documents = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert 0 < packed.select("doc_id").distinct().count() < documents
+
+
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(4, [4.0, 1.0])]
+    vectors = top_k.integer_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = top_k.search(vectors, F.col("vec_id") == 4, k=5).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 3)]
+
+
+def test_the_pipelines_filters_keep_one_of_each_clean_text(spark):
+    spaced = " ".join(f"word{i}" for i in range(90))
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(400))
+    rows = [(1, spaced), (1, spaced), (2, spaced), (3, unspaced), (4, None), (5, "short")]
+    docs = spark.createDataFrame([(i, t, "xx", "s", 0) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, "
+                                 "n_chars long")
+    good = corpus_pipeline.quality_rules(spark, docs, "")
+    assert sorted(r.doc_id for r in good.collect()) == [1, 1, 2, 3]
+    once = corpus_pipeline.near_duplicates(spark, good, "")
+    assert once.columns == docs.columns
+    assert sorted(r.doc_id for r in once.collect()) == [1, 3]
+    assert corpus_pipeline.near_duplicates(spark, good.where("false"), "").count() == 0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 # is left out, for it starts contractions.
 PARTS = regex.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 # What most pieces are: one such word, perhaps with marks behind it.
-COMMON = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+COMMON = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 MAX_WORDS = 300_000
 
@@ -35,15 +36,15 @@ class NotAlone(Exception):
     """A piece next to more than one white space, whose ids depend on its surroundings."""
 
 
-def byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, str]:
     """The letter that a byte-level vocabulary writes for each byte: printable
     Latin-1 characters stand for themselves, the others follow from code 256."""
     table, spare = {}, 256
     for byte in range(256):
         if 33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173:
-            table[byte] = byte
+            table[byte] = chr(byte)
         else:
-            table[byte], spare = spare, spare + 1
+            table[byte], spare = chr(spare), spare + 1
     return table
 
 
@@ -88,7 +89,9 @@ class TextEncoder:
         if part == "\n" and self.word_ends:
             return b""
         written = part.lower() if self.word_ends else part
-        if not (written.isascii() and written.isalpha()):
+        if written[0] == " " and written.isascii() and written[1:].isalpha():
+            written = self.letters[32] + written[1:]
+        elif not (written.isascii() and written.isalpha()):
             written = written.encode().decode("latin-1").translate(self.letters)
         return packed([token.id for token in self.tokenize(written)])
 
@@ -98,7 +101,11 @@ class TextEncoder:
             word, marks = common.groups()
             if not marks:
                 return self.part_ids(before + word)
-            return self.rest_of(word, before) + self.first[marks]
+            known = self.rest if before else self.first
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = self.part_ids(before + word)
+            return ids + self.first[marks]
         parts = PARTS.findall(piece)
         if sum(map(len, parts)) != len(piece) or len(piece) > 200:
             return self.direct(before + piece)

@@ -173,7 +173,8 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose whole sets reach the similarity."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Once written, the ids have a known size: where that is small, the texts aren't shuffled.
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
 
     def members(ids: list, texts: list[str]) -> dict:
         sets = shingle_sets(texts, shingle)

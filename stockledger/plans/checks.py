@@ -8,6 +8,7 @@ from stockledger import schemas
 from stockledger.operators import quality
 from stockledger.operators.conform import conform_transactions
 from stockledger.operators.history import first_loaded_transactions
+from stockledger.operators.keys import minimal_keys
 from stockledger.operators.reconcile import reconcile
 from stockledger.plans import DEFAULT_RUN_TS
 from stockledger.session import fresh_namespace
@@ -135,3 +136,10 @@ def header_feed_load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received, rejected, repeated, known and new header ids per header landing batch."""
     return quality.header_batch_audit(read_table(spark, data_dir, "header_feed"),
                                       read_table(spark, data_dir, "stock_header"))
+
+
+def discover_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest sets of columns that identify a row, for each feed and table."""
+    tables = [*INVENTORY_TABLES, "txn_feed_v2", "item_feed"]
+    return minimal_keys(spark, {t: read_table(spark, data_dir, t)
+                                for t in dict.fromkeys(tables)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.operators import items
+from stockledger.operators.names import similar_item_names
 from stockledger.operators.summaries import inventory_value_by_category
 from stockledger.session import fresh_namespace
 from stockledger.sources.feeds import read_table
@@ -66,3 +67,10 @@ def inventory_value_by_category_job(spark: SparkSession, data_dir: str) -> DataF
 def item_master_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of each item record, with parsed numbers."""
     return items.item_master_history(read_table(spark, data_dir, "item_feed"))
+
+
+def similar_item_names_job(spark: SparkSession, data_dir: str,
+                           threshold: float = 0.8) -> DataFrame:
+    """Items of the current master whose names are the same or nearly so."""
+    master = items.latest_item_master(read_table(spark, data_dir, "item_feed"))
+    return similar_item_names(master, threshold)

@@ -17,6 +17,7 @@ from stockledger.session import fresh_namespace, fresh_path
 from stockledger.sources import snapshots
 from stockledger.sources.feeds import (read_table, source_headers, source_transactions,
                                        table_path, txn_feed)
+from stockledger.sources.layout import cluster_table, with_data_file
 from stockledger.sources.tables import (add_missing_columns, append_table, as_text,
                                         create_table, deploy_inventory_objects,
                                         insert_by_position, qualified, replace_partitions,
@@ -205,3 +206,13 @@ def export_fiscal_partitions_job(spark: SparkSession, data_dir: str) -> DataFram
     ns = fresh_namespace(spark, "export")
     return export_fiscal_partitions(spark, read_table(spark, data_dir, "stock_txn"),
                                     qualified(ns, "transactions_by_month"))
+
+
+def clustered_table_layout_job(spark: SparkSession, data_dir: str,
+                               file_count: int = 64) -> DataFrame:
+    """The transaction table laid out so that filters on SKU or day read few files; its rows
+    with the file that holds each."""
+    table = qualified(fresh_namespace(spark, "layout"), "inventory_transaction")
+    cluster_table(spark, read_table(spark, data_dir, "stock_txn"), table, "sku",
+                  "transaction_date", file_count)
+    return with_data_file(spark.table(table))

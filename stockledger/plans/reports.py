@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockledger.functions.dates import utc_date
-from stockledger.operators import analytics, joins, ledger, quality, summaries, valuation
+from stockledger.operators import (analytics, joins, ledger, movement, quality, summaries,
+                                   valuation)
 from stockledger.operators.history import first_loaded_headers, first_loaded_transactions
 from stockledger.session import fresh_namespace
 from stockledger.sources.feeds import INVENTORY_TABLES, read_table, table_path, txn_feed
@@ -187,3 +188,17 @@ def period_close_ledger_job(spark: SparkSession, data_dir: str,
     feed = txn_feed(spark, table_path(data_dir, "txn_feed"))
     save_new_table(spark, ledger.ledger_entries(feed, grace), entries, "ledger_entries")
     return ledger.posted_totals(spark.table(entries))
+
+
+def inventory_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbound quantity over average stock per SKU and 4-4-5 period."""
+    return movement.inventory_turnover(
+        first_loaded_headers(read_table(spark, data_dir, "stock_header")),
+        first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))
+
+
+def stockout_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each location was out of a SKU."""
+    return movement.stockout_periods(
+        first_loaded_headers(read_table(spark, data_dir, "stock_header")),
+        first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))

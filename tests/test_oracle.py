@@ -65,6 +65,9 @@ JOBS = {
     "header_feed_load_audit": checks.header_feed_load_audit_job,
     "item_master_history": items.item_master_history_job,
     "attribution_value_gap": reports.attribution_value_gap_job,
+    "inventory_turnover": reports.inventory_turnover_job,
+    "stockout_periods": reports.stockout_periods_job,
+    "similar_item_names": items.similar_item_names_job,
 }
 
 

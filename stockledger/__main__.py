@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import argparse
 
-from stockledger.plans import calendars, checks, items, loads, reports
+from stockledger.plans import backfill, calendars, checks, drift, headers, items, loads, reports
 from stockledger.session import build_session
 
-MODULES = [reports, checks, calendars, items, loads]
+MODULES = [reports, checks, calendars, items, loads, headers, backfill, drift]
 
 
 def find_job(name: str):

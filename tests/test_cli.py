@@ -3,11 +3,12 @@
 import pytest
 
 from stockledger.__main__ import find_job, main
-from stockledger.plans import reports
+from stockledger.plans import drift, reports
 
 
 def test_find_job_by_name():
     assert find_job("fiscal_summary") is reports.fiscal_summary_job
+    assert find_job("batch_drift") is drift.batch_drift_job
     with pytest.raises(SystemExit):
         find_job("no_such_job")
 

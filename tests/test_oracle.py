@@ -3,7 +3,7 @@
 
 import pytest
 
-from stockledger.plans import calendars, checks, items, loads, reports
+from stockledger.plans import calendars, checks, headers, items, loads, reports
 from tests.helpers import SQL_DIR, compare
 
 JOBS = {
@@ -67,6 +67,7 @@ JOBS = {
     "attribution_value_gap": reports.attribution_value_gap_job,
     "inventory_turnover": reports.inventory_turnover_job,
     "stockout_periods": reports.stockout_periods_job,
+    "standardize_headers": headers.standardize_headers_job,
     "similar_item_names": items.similar_item_names_job,
 }
 

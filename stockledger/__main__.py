@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import argparse
 
-from stockledger.plans import backfill, calendars, checks, drift, headers, items, loads, reports
+from stockledger.plans import (backfill, calendars, checks, drift, environment, headers, items,
+                               loads, reports)
 from stockledger.session import build_session
 
-MODULES = [reports, checks, calendars, items, loads, headers, backfill, drift]
+MODULES = [reports, checks, calendars, items, loads, headers, backfill, drift, environment]
 
 
 def find_job(name: str):

@@ -13,6 +13,7 @@ from stockledger.operators.conform import (conform_headers, conform_transactions
 from stockledger.operators.history import (first_loaded_transactions, header_versions,
                                            merge_transactions)
 from stockledger.plans import DEFAULT_RUN_TS
+from stockledger.plans.withdrawal import without_withdrawn
 from stockledger.session import fresh_namespace, fresh_path
 from stockledger.sources import snapshots
 from stockledger.sources.feeds import (read_table, source_headers, source_transactions,
@@ -143,10 +144,11 @@ def evolve_and_load(spark: SparkSession, v2: DataFrame, table: str, namespace: s
 def upsert_transactions(spark: SparkSession, target: DataFrame, feed: DataFrame, table: str,
                         namespace: str, run_ts=None) -> DataFrame:
     """Merge valid feed rows into the transaction table (one row per id); invalid
-    feed rows go to quarantine.  The merged table is written to a new location."""
-    labelled = quality.label_contract(feed)
+    feed rows go to quarantine.  The merged table is written to a new location.
+    Rows of batches withdrawn in ``namespace`` are left out."""
+    labelled = quality.label_contract(without_withdrawn(spark, feed, namespace))
     staged = qualified(namespace, "feed_batch")
-    save_new_table(spark, labelled, staged)
+    replace_table(spark, labelled, staged, "feed_batch")
     batch = spark.table(staged)
     append_table(spark, batch.where(~F.col("is_valid")), qualified(namespace, "feed_quarantine"))
     merged = merge_transactions(target, batch.where("is_valid"), run_time(run_ts))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockledger.functions.dates import utc_date
-from stockledger.operators import (analytics, joins, ledger, movement, quality, summaries,
-                                   valuation)
+from stockledger.operators import (analytics, joins, ledger, lots, movement, quality,
+                                   restatement, summaries, valuation)
 from stockledger.operators.history import first_loaded_headers, first_loaded_transactions
-from stockledger.session import fresh_namespace
-from stockledger.sources.feeds import INVENTORY_TABLES, read_table, table_path, txn_feed
+from stockledger.session import cut_lineage, fresh_namespace
+from stockledger.sources.feeds import (INVENTORY_TABLES, read_table, table_path, txn_feed,
+                                       txn_feed_v2)
 from stockledger.sources.tables import qualified, save_new_table
 
 
@@ -202,3 +203,25 @@ def stockout_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.stockout_periods(
         first_loaded_headers(read_table(spark, data_dir, "stock_header")),
         first_loaded_transactions(read_table(spark, data_dir, "stock_txn")))
+
+
+def fiscal_restatement_job(spark: SparkSession, data_dir: str,
+                           grace=ledger.GRACE) -> DataFrame:
+    """What changed each fiscal month's value since ``grace`` after its end, when it was
+    published: late, moved and corrected transactions."""
+    feed = txn_feed(spark, table_path(data_dir, "txn_feed"))
+    return restatement.fiscal_restatement(
+        cut_lineage(restatement.transaction_versions(feed)),
+        restatement.header_months(read_table(spark, data_dir, "header_feed"),
+                                  read_table(spark, data_dir, "stock_header"), grace))
+
+
+def expiring_lots_job(spark: SparkSession, data_dir: str, as_of=None,
+                      horizon_days: int = 90) -> DataFrame:
+    """Lots that expire up to ``horizon_days`` after day ``as_of`` (by default that of the
+    latest arrival), with the quantities that came in and went out at each location."""
+    feed = txn_feed_v2(spark, table_path(data_dir, "txn_feed_v2"))
+    as_of = as_of or feed.select(F.max(utc_date("received_at"))).first()[0]
+    locations = lots.current_locations(read_table(spark, data_dir, "header_feed"),
+                                       read_table(spark, data_dir, "stock_header"))
+    return lots.expiring_lots(feed, locations, as_of, horizon_days)

@@ -67,6 +67,8 @@ JOBS = {
     "attribution_value_gap": reports.attribution_value_gap_job,
     "inventory_turnover": reports.inventory_turnover_job,
     "stockout_periods": reports.stockout_periods_job,
+    "fiscal_restatement": reports.fiscal_restatement_job,
+    "expiring_lots": reports.expiring_lots_job,
     "standardize_headers": headers.standardize_headers_job,
     "similar_item_names": items.similar_item_names_job,
 }

@@ -199,50 +199,56 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> D
 
 def links_between(sets: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all of the distinct ``sets`` in reach of each other."""
+    own = stored(sets.select("doc_id", F.struct("n_shingles", "bits").alias("own"))
+                 .dropDuplicates(["doc_id"]), "bitmaps")
     keyed = sets.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = shared.where("low < high").select("key")
-    members = stored(
-        keyed.join(shared, "key").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
-        .select("key", F.col("doc_id").alias("part"), F.struct("doc_id", "n_shingles", "bits")
-                .alias("own")), "meetings")
+    # A set has one row here for each of its keys, so these rows hold ids alone.
+    members = stored(keyed.join(shared, "key").select(
+        "key", "doc_id", F.col("doc_id").alias("part")), "meetings")
     links = None
     for turn in range(TURNS + 1):
-        one, other = members.alias("x"), members.alias("y")
         if turn < TURNS:
             # The same few sets are chosen at first; later each meeting place has its own.
-            drawn = F.xxhash64("own.doc_id", F.lit(turn), *(["key"] if turn else []))
-            other = members.groupBy("key").agg(
-                F.min(F.struct(drawn, "own", "part")).alias("least")).select(
-                "key", "least.own", "least.part").alias("y")
-            apart = F.col("x.part") != F.col("y.part")
+            drawn = F.xxhash64("doc_id", F.lit(turn), *(["key"] if turn else []))
+            chosen = members.groupBy("key").agg(
+                F.min(F.struct(drawn, "doc_id", "part")).alias("least")).select(
+                "key", "least.doc_id", "least.part")
+            pairs = meetings(members, chosen, F.col("x.part") != F.col("y.part"))
+            pairs = (pairs.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
+                     .where(may_link("x", "y", percent)).select("a", "b"))
         else:
-            apart = F.col("x.part") < F.col("y.part")
-        pairs = stored(
-            one.join(other, (F.col("x.key") == F.col("y.key")) & apart
-                     & may_link("x.own", "y.own", percent))
-            .select(F.least("x.own.doc_id", "y.own.doc_id").alias("a"),
-                    F.greatest("x.own.doc_id", "y.own.doc_id").alias("b")).distinct(), "pairs")
-        found = stored(verified(pairs, docs, shingle, percent), "links")
+            members = members.join(own, "doc_id")
+            pairs = meetings(members, members, (F.col("x.part") < F.col("y.part"))
+                             & may_link("x.own", "y.own", percent))
+        found = stored(verified(stored(pairs, "pairs"), docs, shingle, percent), "links")
         links = found if links is None else links.unionByName(found)
         if turn == TURNS:
             return links
         parts = connected_components(links, "a", "b").toDF("doc_id", "component")
-        placed = members.join(parts, F.col("own.doc_id") == F.col("doc_id"), "left").select(
-            "key", F.coalesce("component", "part").alias("part"), "own")
+        placed = members.join(parts, "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "part").alias("part"))
         apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
         members = stored(placed.join(apart.where("low < high").select("key"), "key"), "apart")
         if members.isEmpty():
             return links
 
 
+def meetings(one: DataFrame, other: DataFrame, condition: Column) -> DataFrame:
+    """The distinct pairs (a, b) of sets x and y that share a key and meet the condition."""
+    return (one.alias("x").join(other.alias("y"), (F.col("x.key") == F.col("y.key")) & condition)
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"),
+                    F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
     """Per document, the size of its set and the least ``doc_id`` reachable by links."""
     described = stored(describe(docs, shingle, percent), "sets")
     firsts = stored(described.where("n_shingles > 0").groupBy("name", "n_shingles")
                     .agg(F.min("doc_id").alias("first_id")), "distinct-sets")
     sets = described.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = links_between(sets.dropDuplicates(["doc_id"]), docs, shingle, percent)
+    links = links_between(sets, docs, shingle, percent)
     parts = connected_components(links, "a", "b").toDF("first_id", "component")
     named = firsts.join(parts, "first_id", "left").select(
         "name", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

@@ -18,6 +18,8 @@ WATCHED_COLUMNS = ["quantity", "unit_price"]
 SKETCH_SIZE = 4096
 # Distributions are compared at this many evenly spaced ranks.
 RANKS = 500
+# Baselines are merged for this many batches in a row at a time.
+BLOCK = 512
 BELOW_ALL_NUMBERS = -(1 << 63)
 
 
@@ -40,33 +42,61 @@ def summarize_batches(feed: DataFrame, columns=WATCHED_COLUMNS) -> DataFrame:
             .select("batch_id", "s.column_name", "batch_rows", "s.sketch"))
 
 
+def with_baselines(summaries: DataFrame) -> DataFrame:
+    """Summaries with row count and merged sketch of all batches before each one.
+
+    Batches are split into blocks of successive ones.  What came before a block is merged once,
+    from one sketch a block, and stands in front of its batches, so blocks are independent.
+    """
+    key = ["column_name", "batch_id"]
+    earlier = (Window.partitionBy("column_name").orderBy("batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    order = summaries.select(
+        *key, F.coalesce(F.sum("batch_rows").over(earlier), F.lit(0)).alias("baseline_rows"),
+        F.floor(F.count(F.lit(1)).over(earlier) / BLOCK).alias("block"))
+    placed = summaries.join(order, key)
+    blocks = placed.groupBy("column_name", "block").agg(
+        F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    earlier_blocks = (Window.partitionBy("column_name").orderBy("block")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    fronts = blocks.select("column_name", "block", F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+                           .over(earlier_blocks).alias("sketch")).where("block > 0")
+    in_block = (Window.partitionBy("column_name", "block").orderBy(F.asc_nulls_first("batch_id"))
+                .rowsBetween(Window.unboundedPreceding, -1))
+    return (placed.unionByName(fronts, allowMissingColumns=True)
+            .withColumn("baseline", F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).over(in_block))
+            .where("batch_id IS NOT NULL"))
+
+
+def largest_gap(own: Column, baseline: Column) -> Column:
+    """Largest difference of the counts at or below any value, for two equally long arrays."""
+    steps = F.array_sort(F.concat(
+        F.transform(own, lambda v: F.struct(v.alias("value"), F.lit(1).alias("step"))),
+        F.transform(baseline, lambda v: F.struct(v.alias("value"), F.lit(-1).alias("step")))))
+    start = F.struct(F.lit(None).cast("bigint").alias("value"), F.lit(0).alias("gap"),
+                     F.lit(0).alias("most"))
+
+    def walk(state: Column, step: Column) -> Column:
+        # The gap counts once all steps at a value are taken.
+        passed = F.when(state["value"] < step["value"],
+                        F.greatest(state["most"], F.abs(state["gap"]))).otherwise(state["most"])
+        return F.struct(step["value"].alias("value"), (state["gap"] + step["step"]).alias("gap"),
+                        passed.alias("most"))
+
+    return F.aggregate(steps, start, walk, lambda state: state["most"])
+
+
 def distances(summaries: DataFrame) -> DataFrame:
     """Distance of each batch from all batches before it, from their summaries alone.
 
     It is the largest difference between the two shares of rows at or below a value.
     """
-    earlier = (Window.partitionBy("column_name").orderBy("batch_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    compared = (summaries
-                .withColumn("baseline_rows", F.coalesce(F.sum("batch_rows").over(earlier),
-                                                        F.lit(0)))
-                .withColumn("baseline", F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
-                            .over(earlier)))
     ranks = F.array(*[F.lit((i + 0.5) / RANKS) for i in range(RANKS)])
-    key = ["batch_id", "column_name", "batch_rows", "baseline_rows"]
-
-    def steps(sketch: str, step: int) -> DataFrame:
-        values = F.explode(F.kll_sketch_get_quantile_bigint(sketch, ranks))
-        return (compared.where("baseline_rows > 0")
-                .select(*key, values.alias("value"), F.lit(step).alias("step")))
-
-    up_to = Window.partitionBy("batch_id", "column_name").orderBy("value")
-    apart = (steps("sketch", 1).unionByName(steps("baseline", -1))
-             .withColumn("gap", F.sum("step").over(up_to))
-             .groupBy(*key).agg((F.max(F.abs("gap")) / RANKS).alias("distance")))
-    first = compared.where("baseline_rows = 0").select(
-        *key, F.lit(None).cast("double").alias("distance"))
-    return first.unionByName(apart)
+    apart = largest_gap(F.kll_sketch_get_quantile_bigint("sketch", ranks),
+                        F.kll_sketch_get_quantile_bigint("baseline", ranks)) / RANKS
+    return with_baselines(summaries).select(
+        "batch_id", "column_name", "batch_rows", "baseline_rows",
+        F.when(F.col("baseline_rows") > 0, apart).alias("distance"))
 
 
 def batch_drift(spark: SparkSession, feed: DataFrame, summary_table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from bisect import bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from stockledger.plans import drift
 from stockledger.plans.drift import batch_drift, batch_drift_job
 from stockledger.session import fresh_namespace
 from stockledger.sources.feeds import read_table
@@ -68,3 +69,13 @@ def test_a_later_run_reads_new_batches_only_and_keeps_earlier_rows(spark, small_
 def test_an_empty_feed_has_no_batches(spark, small_dir):
     feed = read_table(spark, small_dir, "txn_feed").where("false")
     assert batch_drift(spark, feed, qualified(fresh_namespace(spark, "drift"), "s")).count() == 0
+
+
+def test_many_batches_are_compared_in_blocks_without_a_row_for_each_rank(
+        spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(drift, "BLOCK", 7)
+    feed = read_table(spark, small_dir, "txn_feed")
+    result = batch_drift(spark, feed, qualified(fresh_namespace(spark, "drift"), "summary"))
+    assert_close(result.collect(), feed.collect())
+    result.explain()
+    assert "Generate" not in capsys.readouterr().out

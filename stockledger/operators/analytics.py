@@ -175,48 +175,35 @@ def price_outliers(txn: DataFrame, threshold: float = 0.5) -> DataFrame:
             .select("transaction_id", "sku", "unit_price", "sku_median", dev.alias("deviation")))
 
 
-def header_activity_sessions(feed: DataFrame, gap_minutes: int = 30,
-                             chunk_minutes: int = 60) -> DataFrame:
+def header_activity_sessions(feed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Runs of transactions per inventory id separated by gaps over ``gap_minutes``.
 
-    Rows are first sessionized inside fixed time chunks per id (so a hot id is
-    spread over many tasks), then only the first and last session of each
-    chunk, the ones that can touch a neighbouring chunk, are merged across
-    chunk borders.  Inner sessions are final as found.
+    Rows of one id in the same stretch of ``gap_minutes`` always share a session, so they are
+    first added up; only these sums are sorted by id.  The rows are dealt over a fixed number
+    of partitions (``spark.sql.shuffle.partitions``): they are narrow, and adaptive execution
+    would join many partitions into one large sort.
     """
     gap = gap_minutes * 60_000_000
-    chunk = chunk_minutes * 60_000_000
-    rows = (feed.where(F.col("inventory_id").isNotNull() & F.col("transaction_date").isNotNull())
-            .select("inventory_id", "transaction_date", "quantity",
-                    F.unix_micros("transaction_date").alias("t")))
-    rows = rows.withColumn("chunk", (F.col("t") - F.pmod(F.col("t"), F.lit(chunk))) / chunk) \
-        .withColumn("chunk", F.col("chunk").cast("bigint"))
-    w = Window.partitionBy("inventory_id", "chunk").orderBy("t")
-    local = (rows.withColumn("__new", F.coalesce(F.col("t") - F.lag("t").over(w) > gap,
-                                                 F.lit(True)).cast("int"))
-             .withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    sessions = (local.groupBy("inventory_id", "chunk", "__sid")
-                .agg(F.min("t").alias("s"), F.max("t").alias("e"),
-                     F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("q")))
-    wc = Window.partitionBy("inventory_id", "chunk")
-    sessions = (sessions.withColumn("__last", F.max("__sid").over(wc))
-                .withColumn("__edge", (F.col("__sid") == 1) | (F.col("__sid") == F.col("__last"))))
-    inner = sessions.where(~F.col("__edge")).select("inventory_id", "s", "e", "rows", "q")
-    edge = sessions.where(F.col("__edge"))
-    we = Window.partitionBy("inventory_id").orderBy("s")
-    merged = (edge.withColumn("__new", F.coalesce(F.col("s") - F.lag("e").over(we) > gap,
-                                                  F.lit(True)).cast("int"))
-              .withColumn("__g", F.sum("__new").over(we.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("inventory_id", "__g")
-              .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("rows").alias("rows"),
-                   F.sum("q").alias("q"))
-              .drop("__g"))
-    return (inner.unionByName(merged)
-            .select("inventory_id",
-                    F.timestamp_micros("s").alias("session_start"),
-                    F.timestamp_micros("e").alias("session_end"),
-                    F.col("rows").cast("bigint").alias("rows"),
-                    F.col("q").cast("bigint").alias("quantity_sum")))
+    parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = F.unix_micros("transaction_date")
+    stretches = (feed.where(F.col("inventory_id").isNotNull()
+                            & F.col("transaction_date").isNotNull())
+                 .select("inventory_id", "quantity", t.alias("t"),
+                         (t - F.pmod(t, F.lit(gap))).alias("stretch"))
+                 .repartition(parts, "inventory_id", "stretch")
+                 .groupBy("inventory_id", "stretch")
+                 .agg(F.min("t").alias("s"), F.max("t").alias("e"),
+                      F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("q")))
+    w = Window.partitionBy("inventory_id").orderBy("s")
+    return (stretches.repartition(parts, "inventory_id")
+            .withColumn("__new", F.coalesce(F.col("s") - F.lag("e").over(w) > gap,
+                                            F.lit(True)).cast("int"))
+            .withColumn("__g", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("inventory_id", "__g")
+            .agg(F.timestamp_micros(F.min("s")).alias("session_start"),
+                 F.timestamp_micros(F.max("e")).alias("session_end"),
+                 F.sum("rows").alias("rows"), F.sum("q").alias("quantity_sum"))
+            .drop("__g"))
 
 
 def audit_sample(pairs: DataFrame, stratum: str, fraction: float = 0.01, seed: int = 17,

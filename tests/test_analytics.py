@@ -44,6 +44,15 @@ def test_sessions_match_brute_force(spark):
     assert got == expected
 
 
+def test_sessions_stay_spread_over_all_partitions(spark):
+    feed = spark.range(2000).select(
+        F.concat(F.lit("I"), F.col("id") % 200).alias("inventory_id"),
+        F.timestamp_seconds(F.col("id") * 600).alias("transaction_date"),
+        F.lit(1).alias("quantity"))
+    where = analytics.header_activity_sessions(feed).select(F.spark_partition_id()).distinct()
+    assert where.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _session(inv, evs):
     qs = [q for _, q in evs if q is not None]
     return (inv, evs[0][0], evs[-1][0], len(evs), sum(qs) if qs else None)

@@ -98,15 +98,20 @@ def incremental_transaction_load(spark: SparkSession, landing: str, table: str,
         """Rows of ``first`` whose id is new, or that are earlier than the id's loaded row."""
         ids = first.select("transaction_id")
         near = F.broadcast(ids) if ids.count() <= BROADCAST_KEYS_MAX else ids
-        loaded = s.table(log).where(F.col("epoch") < epoch).join(
-            near, "transaction_id", "left_semi").select(*columns, F.lit(0).alias("arrives"))
-        best = first_per_key(loaded.unionByName(first.withColumn("arrives", F.lit(1))),
-                             "transaction_id", ["received_at", "batch_id"])
-        known = loaded.select("transaction_id").distinct()
-        better = best.where("arrives = 1").drop("arrives")
-        return better.join(known, "transaction_id", "left_semi").unionByName(
-            _unseen(s, better.join(known, "transaction_id", "left_anti"), table,
-                    "transaction_id"))
+        order = ["received_at", "batch_id", *columns]
+        row = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
+        # Joins alone, no union: Spark miscounts the partitions of a union of shuffled inputs
+        # that is joined on their key.
+        loaded = (s.table(log).where(F.col("epoch") < epoch)
+                  .join(near, "transaction_id", "left_semi")
+                  .groupBy("transaction_id").agg(F.min(row).alias("loaded")))
+        held = (s.table(table).select("transaction_id").join(near, "transaction_id", "left_semi")
+                .distinct().withColumn("held", F.lit(True)))
+        return (first.join(loaded, "transaction_id", "left")
+                .join(held, "transaction_id", "left")
+                .where(F.when(F.col("loaded").isNull(), F.col("held").isNull())
+                       .otherwise(row < F.col("loaded")))
+                .select(*columns))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession

@@ -63,6 +63,27 @@ def test_incremental_load_keeps_the_earliest_row_in_any_order(spark):
     assert got == [("T1", 5), ("T4", 7)]
 
 
+def test_incremental_load_with_too_many_ids_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "BROADCAST_KEYS_MAX", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ns = fresh_namespace(spark, "s")
+    table = qualified(ns, "txn")
+    landing, ckpt = fresh_path(spark, "land"), fresh_path(spark, "ckpt")
+    create_table(spark, table, schemas.INVENTORY_TRANSACTION)
+    try:
+        for batch, first, last in ((2, 0, 300), (1, 200, 500), (3, 400, 600)):
+            _land(_feed(spark, [(f"T{i}", "I1", batch, "1.00", batch, "INBOUND", batch)
+                                for i in range(first, last)]), landing)
+            jobs.incremental_transaction_load(spark, landing, table, ckpt, qualified(ns, "q"),
+                                              T).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    got = {r.transaction_id: r.quantity for r in spark.table(table).collect()}
+    assert spark.table(table).count() == 600
+    assert got == {f"T{i}": 2 if i < 200 else 1 if i < 500 else 3 for i in range(600)}
+
+
 def test_transactions_wait_for_their_header(spark):
     ns = fresh_namespace(spark, "s")
     out, known, waiting = (qualified(ns, t) for t in ("matched", "known", "waiting"))

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from stockledger.operators import keys
 from stockledger.operators.keys import minimal_keys, smallest_outside
 from stockledger.plans import checks
 from tests.helpers import duck
@@ -38,6 +39,29 @@ def test_keys_equal_a_search_through_all_column_sets(spark):
             keys_by_search(rows, columns), name
 
 
+def test_large_tables_are_tried_in_part_and_compared_where_values_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TRIED_FIRST", 40)
+    columns = ["a", "b", "c", "d", "e"]
+    rng = random.Random(3)
+    # One row in ten repeats the first column of the row before it.
+    rows = [(str(i - (i % 10 == 1)), rng.choice([None, "x", "y"]), str(i % 300), "uv"[i % 2],
+             rng.choice([None, *"0123456789"])) for i in range(600)]
+    compared = []
+    values_of = keys.values_of
+
+    def counted(rows, sets, part=1, shared=None):
+        found = values_of(rows, sets, part, shared)
+        if shared:
+            compared.append(found.count() / len(sets))
+        return found
+
+    monkeypatch.setattr(keys, "values_of", counted)
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    got = minimal_keys(spark, {"t": df}).collect()
+    assert {tuple(r)[1:] for r in got} == keys_by_search(rows, columns)
+    assert compared and max(compared) < len(rows)
+
+
 def test_candidates_avoid_every_agreement():
     assert smallest_outside(set(), 3) == {0b001, 0b010, 0b100}
     assert smallest_outside({0b011}, 3) == {0b100}

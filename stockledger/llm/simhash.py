@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm.tables import map_columns, read_table, stored, utf8
+from stockledger.llm.tables import map_columns, read_table, stored, utf8, with_ids
 from stockledger.operators.graph import connected_components
 
 SEED = 42
@@ -226,7 +226,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     groups = near_duplicate_groups(docs, shingle, distance)
     firsts = stored(groups.where(F.col("doc_id") == F.col("component_id"))
                     .groupBy("doc_id").agg(F.count("*").alias("rows")), "firsts")
-    kept = docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    kept = with_ids(docs, firsts.select("doc_id"))
     repeated = firsts.where(F.col("rows") > 1).select("doc_id")
     if repeated.isEmpty():
         return kept

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from stockledger.session import fresh_path
 
+#: Up to so many ids are sent to the tasks that read the texts; their table takes some 60 MB.
+IDS_TO_SEND = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,6 +53,16 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among the stored ``ids``.
+
+    Unless there are more than :data:`IDS_TO_SEND` ids, the texts aren't shuffled for it and
+    stay in their order.
+    """
+    few = ids.count() <= IDS_TO_SEND
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """Bytes of the files behind ``df``, as the optimizer estimates them."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
-from stockledger.llm import quality, simhash
+from stockledger.llm import quality, simhash, tables
 
 CLEAN = " ".join(f"word{i}" for i in range(80))
 
@@ -119,6 +119,21 @@ def test_one_document_of_each_group_stays(spark, odd_docs, no_docs):
     assert simhash.keep_one_of_each(no_docs).count() == 0
 
 
+def test_keeping_documents_by_id_shuffles_texts_only_for_very_many_ids(spark, monkeypatch, capsys):
+    docs = documents(spark, ["a b c d", "a b c d", "other words stand here", None])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for ids_to_send, shuffled in ((3, False), (2, True)):
+            monkeypatch.setattr(tables, "IDS_TO_SEND", ids_to_send)
+            kept = simhash.keep_one_of_each(docs)
+            kept.explain()
+            assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
+            assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_held_out_rows_are_chosen_by_checksum(spark):
     from pyspark.sql import functions as F
     row = spark.range(12, 13).select(F.crc32(F.col("id").cast("string").cast("binary"))).first()

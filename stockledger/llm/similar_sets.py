@@ -13,7 +13,7 @@ for each member.  ``allocate`` weighs the two for each band.
 
 Documents with equal sets are merged first.  Where many sets meet, each is compared with one
 of them at a time; sets that are linked by then need no comparison, and only those still
-apart are compared with each other.  Bitmaps of 256 bits rule out most pairs without their
+apart are compared with each other.  Bitmaps of 1024 bits rule out most pairs without their
 texts; the others are verified on their whole sets.
 
 Null texts and texts without words have an empty set and are linked with nothing.  Repeated
@@ -27,11 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.hashes import byte_kinds, hash_words, mix
-from stockledger.llm.tables import map_columns, read_table, stored, utf8
+from stockledger.llm.tables import map_columns, read_table, stored, utf8, with_ids
 from stockledger.operators.graph import connected_components
 
 BAND_GROWTH = 1.5
@@ -41,7 +41,8 @@ SHARED = 0.1
 COMPARISON = 20
 #: Turns in which the sets of a meeting place are compared with one of them.
 TURNS = 3
-BITMAP_WORDS = 4
+#: With 64 bits each; unrelated sets of up to some 4,500 members are told apart by 16 words.
+BITMAP_WORDS = 16
 
 
 TEXT_END = b" \xff "  # a byte that no text holds
@@ -139,7 +140,7 @@ def describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     Bit i of the bitmap tells whether an odd number of members fall on it, so two bitmaps
     differ in no more bits than the sets in members.
     """
-    bands = Bands(percent, docs.count())
+    bands, bits = Bands(percent, docs.count()), 64 * BITMAP_WORDS
 
     def compute(ids: list, texts: list[str]) -> dict:
         rows = []
@@ -147,13 +148,14 @@ def describe(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             if not len(members):
                 rows.append((0, [0, 0], [0] * BITMAP_WORDS, []))
                 continue
-            odd = np.bincount(members & np.uint64(255), minlength=256).astype(np.uint8) & 1
+            places = members & np.uint64(bits - 1)
+            odd = np.bincount(places, minlength=bits).astype(np.uint8) & 1
             name = [int(mix(members, np.uint64(i)).sum(dtype=np.uint64).view(np.int64))
                     for i in (1, 2)]
             rows.append((len(members), name, np.packbits(odd).view(np.int64).tolist(),
                          bands.keys(members).view(np.int64)))
-        sizes, names, bits, keys = zip(*rows, strict=True)
-        return {"doc_id": ids, "n_shingles": sizes, "name": names, "bits": bits, "keys": keys}
+        sizes, names, bitmaps, keys = zip(*rows, strict=True)
+        return {"doc_id": ids, "n_shingles": sizes, "name": names, "bits": bitmaps, "keys": keys}
 
     return map_columns(docs.select("doc_id", utf8()), compute,
                        "doc_id long, n_shingles long, name array<long>, bits array<long>, "
@@ -173,7 +175,6 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose whole sets reach the similarity."""
-    # Once written, the ids have a known size: where that is small, the texts aren't shuffled.
     asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
 
     def members(ids: list, texts: list[str]) -> dict:
@@ -181,7 +182,7 @@ def verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> D
         return {"doc_id": ids, "members": [own.tobytes() for own in sets]}
 
     sets = stored(map_columns(
-        docs.select("doc_id", utf8()).join(asked, "doc_id", "left_semi"), members,
+        with_ids(docs.select("doc_id", utf8()), asked), members,
         "doc_id long, members binary"), "shingles").dropDuplicates(["doc_id"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,11 +203,13 @@ def links_between(sets: DataFrame, docs: DataFrame, shingle: int, percent: int)
     own = stored(sets.select("doc_id", F.struct("n_shingles", "bits").alias("own"))
                  .dropDuplicates(["doc_id"]), "bitmaps")
     keyed = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = shared.where("low < high").select("key")
-    # A set has one row here for each of its keys, so these rows hold ids alone.
-    members = stored(keyed.join(shared, "key").select(
-        "key", "doc_id", F.col("doc_id").alias("part")), "meetings")
+    # A set has one row here for each of its keys, so these rows hold ids alone, and a window
+    # finds the keys that sets share with one shuffle of them.
+    here = Window.partitionBy("key")
+    members = stored(
+        keyed.select("key", "doc_id", F.min("doc_id").over(here).alias("low"),
+                     F.max("doc_id").over(here).alias("high")).where("low < high")
+        .select("key", "doc_id", F.col("doc_id").alias("part")), "meetings")
     links = None
     for turn in range(TURNS + 1):
         if turn < TURNS:

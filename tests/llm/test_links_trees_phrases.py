@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger.llm import collocations, prefix_tree, similar_sets
 
@@ -76,6 +77,16 @@ def test_chains_of_links_in_one_meeting_place_are_followed(spark):
     assert sorted(map(tuple, got.collect())) == expected_groups(texts, 90)
 
 
+def test_bitmaps_tell_unrelated_long_texts_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(2000)) for name in "xy"]
+    texts.append(texts[0] + " and a few more words")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = similar_sets.describe(docs, 3, 90)
+    pairs = sets.alias("a").join(sets.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
+    near = pairs.where(similar_sets.may_link("a", "b", 90)).select("a.doc_id", "b.doc_id")
+    assert [tuple(row) for row in near.collect()] == [(0, 2)]
+
+
 def test_similar_sets_of_odd_and_no_rows(odd_docs, no_docs):
     rows = {r.doc_id: r for r in similar_sets.similar_groups(odd_docs).collect()}
     assert [rows[i].component_id for i in range(7)] == [0, 1, 2, 3, 3, 5, 6]

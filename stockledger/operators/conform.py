@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -36,12 +37,15 @@ def conform_headers(df: DataFrame, run_ts=None, actor: str = DEFAULT_ACTOR) -> D
     return df.select(*schemas.HEADER_BUSINESS, *audit_columns(run_ts, actor))
 
 
-def conform_transactions(df: DataFrame, run_ts=None, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Transaction table rows: business columns, the exact line value, audit columns."""
+def conform_transactions(df: DataFrame, run_ts=None, actor: str = DEFAULT_ACTOR,
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Transaction table rows: business columns, the exact line value, audit columns.
+
+    The source's columns in ``keep`` follow them."""
     return df.select(
         "transaction_id", "inventory_id", "upc", "sku", "product_name", "quantity", "unit_price",
         line_value("quantity", "unit_price").alias("total_value"),
-        "transaction_date", "transaction_type", *audit_columns(run_ts, actor))
+        "transaction_date", "transaction_type", *audit_columns(run_ts, actor), *keep)
 
 
 def evolve_to_schema(df: DataFrame, schema, backfills: dict | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The monthly backfill on rows built here: file sizes, and going on after a stop."""
 
 import datetime as dt
+import threading
 from decimal import Decimal as D
 
 import pytest
@@ -54,3 +55,25 @@ def test_backfill_goes_on_after_a_stop_with_well_sized_files(spark, monkeypatch)
     assert sorted(ids) == sorted([f"S{i}" for i in range(500)]
                                  + [f"F{i}" for i in range(4000) if i % 9])
     assert spark.table(f"{ns}.backfill_rejected").count() == 4001 - (len(ids) - 500)
+
+
+def test_backfill_writes_loads_side_by_side_and_joins_files_smaller_than_expected(
+        spark, monkeypatch):
+    start, feed = inputs(spark)
+    real, both = backfill.write_chunk, threading.Barrier(2, timeout=60)
+    writes = []
+
+    def waiting(session, rows, load, *sizes):
+        writes.append(load)
+        if load != backfill.START and writes.count(load) == 1:
+            both.wait()  # breaks unless the other month is written at the same time
+        return real(session, rows, load, *sizes)
+
+    monkeypatch.setattr(backfill, "write_chunk", waiting)
+    monkeypatch.setattr(backfill, "feed_row_bytes", lambda *_: 1e6)  # files seem full, but aren't
+    feed = feed.where("received_at < '2024-03-01'")
+    report = backfill.backfill_transactions(
+        spark, start, feed, fresh_namespace(spark, "backfill"), T).collect()
+    assert sorted((r.load_month, r.file_count, r.small_files) for r in report) == [
+        ("2024-01", 1, 1), ("2024-02", 1, 1)]
+    assert max(r.table_rows for r in report) == 500 + feed.where("quantity is not null").count()

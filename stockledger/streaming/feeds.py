@@ -150,7 +150,13 @@ def dedupe_transactions(spark: SparkSession, landing: str, output: str, checkpoi
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        first = first_per_key(batch, "transaction_id", ["batch_id", "received_at"]).persist()
+        first = first_per_key(batch, "transaction_id", ["batch_id", "received_at"])
+        if batch.count() > BROADCAST_KEYS_MAX:
+            # Used once, so that a large micro-batch needn't fit into the executors' storage.
+            emitted = s.table(output).select("transaction_id")
+            first.join(emitted, "transaction_id", "left_anti").write.insertInto(output)
+            return
+        first = first.persist()
         _unseen(s, first, output, "transaction_id").write.insertInto(output)
         first.unpersist()
 

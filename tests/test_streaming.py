@@ -126,6 +126,22 @@ def test_dedupe_stream_emits_each_id_once(spark):
     assert got == {"T1": 1, "T2": 1, "T3": 1, "T4": 1}
 
 
+def test_dedupe_stream_does_not_cache_large_micro_batches(spark, monkeypatch):
+    ns = fresh_namespace(spark, "s")
+    out = qualified(ns, "once")
+    create_table(spark, out, schemas.TXN_FEED)
+    landing, ckpt, cached = fresh_path(spark, "land"), fresh_path(spark, "ckpt"), []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: cached.append(df) or persist(df, *a))
+    monkeypatch.setattr(jobs, "BROADCAST_KEYS_MAX", 1)
+    for rows in (ROUND1, ROUND2):
+        _land(_feed(spark, rows), landing)
+        jobs.dedupe_transactions(spark, landing, out, ckpt).awaitTermination()
+    assert sorted(r.transaction_id for r in spark.table(out).collect()) == ["T1", "T2", "T3", "T4"]
+    assert not cached
+
+
 def test_daily_movement_stream_merges_updates(spark):
     ns = fresh_namespace(spark, "s")
     table = qualified(ns, "movement")
